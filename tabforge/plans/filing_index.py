@@ -30,13 +30,15 @@ def clean_index(index: DataFrame) -> DataFrame:
     RETURN_ID alone.
     """
     month = F.col("TAX_PERIOD") % 100
-    return (distinct_rows(index, ["RETURN_ID"])
-            .withColumn("FILING_TYPE", F.upper(F.trim(F.col("FILING_TYPE"))))
-            .withColumn("sub_date", parse_day("SUB_DATE"))
-            .withColumn("valid", F.coalesce(
-                F.col("EIN").rlike(r"\A[0-9]{9}\z")
-                & F.col("OBJECT_ID").rlike(r"\A[0-9]{18}\z")
-                & month.between(1, 12), F.lit(False))))
+    valid = F.coalesce(F.col("EIN").rlike(r"\A[0-9]{9}\z")
+                       & F.col("OBJECT_ID").rlike(r"\A[0-9]{18}\z")
+                       & month.between(1, 12), F.lit(False))
+    # One select: ``sub_date`` sits beside ``SUB_DATE``, and Spark's
+    # case-insensitive withColumn would replace the text column instead.
+    cols = [F.upper(F.trim(F.col(c))).alias(c) if c == "FILING_TYPE" else F.col(c)
+            for c in INDEX_COLUMNS + ["INDEX_YEAR"]]
+    return distinct_rows(index, ["RETURN_ID"]).select(
+        *cols, parse_day("SUB_DATE").alias("sub_date"), valid.alias("valid"))
 
 
 def split_valid(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
