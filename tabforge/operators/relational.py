@@ -30,8 +30,9 @@ def split_where(df: DataFrame, predicate: Column) -> tuple[DataFrame, DataFrame]
 
 
 def sequential_ids(df: DataFrame, order_col: str, start: Column | int, out_col: str,
-                   buckets: int = 64) -> DataFrame:
-    """Dense ids ``start + 1 .. start + n`` in ``order_col`` order (unique values).
+                   buckets: int = 64, tie_cols: Sequence[str] = ()) -> DataFrame:
+    """Dense ids ``start + 1 .. start + n`` in ``order_col`` order, ties broken
+    by ``tie_cols`` (equal keys always fall in the same range).
 
     A window ordered over the whole table would run in one task.  Instead the
     key range is cut at approximate quantiles into ``buckets`` ranges, rows are
@@ -53,7 +54,7 @@ def sequential_ids(df: DataFrame, order_col: str, start: Column | int, out_col:
         .alias("_offset"))
     # ``offsets`` has at most ``buckets`` rows: the join is a broadcast of a bounded table.
     numbered = with_bucket.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)))
+        "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(key, *tie_cols)))
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (numbered.join(F.broadcast(offsets), "_bucket")
             .withColumn(out_col, (start_col + F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_rn"))
