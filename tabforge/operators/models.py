@@ -56,6 +56,21 @@ def positive_probability(pred: DataFrame) -> Column:
     return vector_to_array(F.col("probability"))[1]
 
 
+def sized_for_fit(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """Cache the fit input in as many partitions as its size needs.
+
+    Iterative fitters run several jobs per iteration; on small inputs the
+    per-task cost dominates, on large ones each partition stays near
+    ``rows_per_partition`` rows.  One count sizes it."""
+    cached = df.cache()
+    n = cached.count()
+    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism * 4, -(-n // rows_per_partition)))
+    out = cached.repartition(parts).cache()
+    out.count()
+    cached.unpersist()
+    return out
+
+
 def in_parallel(fits: Sequence[Callable[[], object]], threads: int = 8) -> list:
     """Run independent fits from a thread pool; results keep input order."""
     with ThreadPoolExecutor(max_workers=max(1, min(threads, len(fits)))) as pool:
@@ -79,10 +94,9 @@ class AdaBoost:
 
     def fit(self, df: DataFrame) -> "AdaBoost":
         import math
-        data = df.select("features", F.col(self.label).cast("double").alias("label")) \
-            .withColumn("w", F.lit(1.0)).cache()
-        n = data.count()
-        data = data.withColumn("w", F.lit(1.0 / max(n, 1)))
+        base = sized_for_fit(df.select("features", F.col(self.label).cast("double").alias("label")))
+        n = base.count()
+        data = base.withColumn("w", F.lit(1.0 / max(n, 1)))
         for r in range(self.rounds):
             if r and r % 10 == 0:
                 data = cut_lineage(data)  # a lost executor recomputes from here
@@ -96,13 +110,12 @@ class AdaBoost:
             alpha = math.log((1 - err) / err)
             self.stumps.append(stump)
             self.alphas.append(alpha)
-            updated = scored.withColumn("w", F.col("w") * F.exp(F.lit(alpha) * F.col("miss")))
-            total = updated.agg(F.sum("w")).first()[0]
-            new = updated.select("features", "label", (F.col("w") / F.lit(total)).alias("w")).cache()
-            new.count()
-            data.unpersist()
-            data = new
-        data.unpersist()
+            # Weights sum to 1; after the update they sum to 2 (1 - err), so
+            # renormalising needs no second pass.
+            new = scored.select("features", "label",
+                                (F.col("w") * F.exp(F.lit(alpha) * F.col("miss")) / F.lit(2 * (1 - err))).alias("w"))
+            data = new.cache()
+        base.unpersist()
         return self
 
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:

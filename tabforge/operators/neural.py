@@ -148,32 +148,58 @@ AVG_SCHEMA = T.StructType([T.StructField("model", T.IntegerType()), T.StructFiel
                            T.StructField("wsum", T.DoubleType()), T.StructField("n", T.LongType())])
 
 
+def mean_loss(w: np.ndarray, spec: NetSpec, x: np.ndarray, y: np.ndarray) -> float:
+    """Mean cross-entropy (or squared error) of the weights on rows."""
+    out, _, _, _ = forward(w, spec, x)
+    if spec.output == "softmax":
+        p = out[np.arange(len(y)), y.astype(int)]
+        return float(-np.log(np.clip(p, 1e-15, 1.0)).mean())
+    if spec.output == "sigmoid":
+        p = np.clip(out[:, 0], 1e-15, 1 - 1e-15)
+        return float(-(y * np.log(p) + (1 - y) * np.log(1 - p)).mean())
+    return float(((out[:, 0] - y) ** 2).mean())
+
+
 @dataclass
 class MultiNetTrainer:
     """Trains several networks in one pass per epoch.
 
-    ``models`` maps a model id to (spec, train-row predicate column).  The
-    input frame holds a ``features`` array column, a ``label`` column and any
-    columns the predicates use.
+    ``models`` maps a model id to (spec, train-row predicate column) or
+    (spec, train predicate, validation predicate).  With a validation
+    predicate, each epoch's job also measures the validation loss of the
+    weights it starts from; ``history`` keeps the losses and the weights with
+    the lowest one are kept (the best epoch is restored).  The input frame
+    holds a ``features`` array column, a ``label`` column and any columns the
+    predicates use.
     """
 
-    models: dict[int, tuple[NetSpec, Column]]
+    models: dict
     weights: dict[int, np.ndarray] = field(default_factory=dict)
+    history: dict[int, list[float]] = field(default_factory=dict)
 
-    def fit(self, df: DataFrame, partitions: int | None = None) -> "MultiNetTrainer":
+    def fit(self, df: DataFrame, rows_per_partition: int = 50_000) -> "MultiNetTrainer":
+        """Each partition holds up to ``rows_per_partition`` rows, so a
+        partition's local epoch takes many mini-batch steps before the
+        weights are averaged; small inputs train in one partition."""
         spark = df.sparkSession
         ids = sorted(self.models)
         flags = [F.coalesce(self.models[i][1], F.lit(False)).alias(f"_m{i}") for i in ids]
-        data = df.select(F.col("features"), F.col("label").cast("double").alias("label"), *flags)
-        n_parts = partitions or spark.sparkContext.defaultParallelism
+        vals = [F.coalesce(self.models[i][2], F.lit(False)).alias(f"_v{i}") for i in ids if len(self.models[i]) > 2]
+        with_val = {i for i in ids if len(self.models[i]) > 2}
+        data = df.select(F.col("features"), F.col("label").cast("double").alias("label"), *flags, *vals).cache()
+        n_parts = max(1, -(-data.count() // rows_per_partition))
         data = data.repartition(n_parts).cache()
         self.weights = {i: init_weights(self.models[i][0]) for i in ids}
+        self.history = {i: [] for i in with_val}
+        best = {i: (float("inf"), None) for i in with_val}
         specs = {i: self.models[i][0] for i in ids}
-        for epoch in range(max(s.epochs for s in specs.values())):
+        epochs = max(s.epochs for s in specs.values())
+        for epoch in range(epochs + (1 if with_val else 0)):
             active = [i for i in ids if epoch < specs[i].epochs]
-            bc = spark.sparkContext.broadcast({i: self.weights[i] for i in active})
+            scoring = [i for i in with_val if epoch <= specs[i].epochs]
+            bc = spark.sparkContext.broadcast({i: self.weights[i] for i in set(active) | set(scoring)})
 
-            def train(batches, active=active, bc=bc, epoch=epoch):
+            def train(batches, active=active, scoring=scoring, bc=bc, epoch=epoch):
                 from pyspark import TaskContext
                 pid = TaskContext.get().partitionId()
                 frames = list(batches)
@@ -182,6 +208,13 @@ class MultiNetTrainer:
                 pdf = pd.concat(frames, ignore_index=True)
                 x_all = np.stack(pdf["features"].to_numpy()) if len(pdf) else np.zeros((0, 0))
                 y_all = pdf["label"].to_numpy(dtype=float)
+                for i in scoring:
+                    sel = pdf[f"_v{i}"].to_numpy(dtype=bool)
+                    n = int(sel.sum())
+                    if n:
+                        loss = mean_loss(bc.value[i], specs[i], x_all[sel], y_all[sel])
+                        yield pd.DataFrame({"model": [np.int32(i)], "idx": [np.int32(-1)],
+                                            "wsum": [loss * n], "n": [np.int64(n)]})
                 for i in active:
                     sel = pdf[f"_m{i}"].to_numpy(dtype=bool)
                     n = int(sel.sum())
@@ -194,13 +227,21 @@ class MultiNetTrainer:
 
             avg = (data.mapInPandas(train, AVG_SCHEMA).groupBy("model", "idx")
                    .agg((F.sum("wsum") / F.sum("n")).alias("w")).collect())
-            for i in active:
-                vec = np.array(self.weights[i])
-                for row in avg:
-                    if row["model"] == i:
-                        vec[row["idx"]] = row["w"]
-                self.weights[i] = vec
+            losses = {row["model"]: row["w"] for row in avg if row["idx"] == -1}
+            for i in scoring:
+                if i in losses:
+                    self.history[i].append(losses[i])
+                    if losses[i] < best[i][0]:
+                        best[i] = (losses[i], np.array(self.weights[i]))
+            updated = {i: np.array(self.weights[i]) for i in active}
+            for row in avg:
+                if row["idx"] >= 0 and row["model"] in updated:
+                    updated[row["model"]][row["idx"]] = row["w"]
+            self.weights.update(updated)
             bc.unpersist()
+        for i in with_val:
+            if best[i][1] is not None:
+                self.weights[i] = best[i][1]
         data.unpersist()
         return self
 

@@ -63,7 +63,8 @@ def survival_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
     train = ps.labelled_train(df)
     x, cols = tree_features(df, train)
     x = mdl.assemble(x, cols)
-    model = mdl.gbt_classifier(label="Survived").fit(x.where(ps.is_train() & F.col("Survived").isin(0, 1)))
+    fit_set = mdl.sized_for_fit(x.where(ps.is_train() & F.col("Survived").isin(0, 1)).select("features", "Survived"))
+    model = mdl.gbt_classifier(label="Survived").fit(fit_set)
     pred = model.transform(x.where(F.col("sample") == "test"))
     return pred.select("PassengerId", (mdl.positive_probability(pred) > 0.5).cast("int").alias("Survived"))
 
@@ -92,7 +93,9 @@ def survival_boosted_cv(spark: SparkSession, base_dir: str, k: int = 10, seed: i
             fit_rows = data.where(F.col("fold") != f)
             x, cols = tree_features(data, fit_rows, impute_fare=False)
             x = mdl.assemble(x, cols)
-            model = mdl.gbt_classifier(label="Survived", seed=f + 1).fit(x.where(F.col("fold") != f))
+            fit_set = mdl.sized_for_fit(x.where(F.col("fold") != f).select("features", "Survived"))
+            model = mdl.gbt_classifier(label="Survived", seed=f + 1).fit(fit_set)
+            fit_set.unpersist()
             pred = model.transform(x.where(F.col("fold") == f))
             row = pred.agg(F.count(F.lit(1)).alias("n"),
                            F.avg((F.col("prediction") == F.col("Survived")).cast("double")).alias("a")).first()
