@@ -120,12 +120,16 @@ def resolve_sources(wanted_ids: DataFrame, docs: DataFrame, year: int) -> DataFr
     aggregate with a map-side step, so a filing copied into many archives
     costs one row per task before the shuffle.
     """
+    return wanted_ids.join(best_sources(wanted_ids, docs, year), "object_id", "left")
+
+
+def best_sources(wanted_ids: DataFrame, docs: DataFrame, year: int) -> DataFrame:
+    """(object_id, tier, archive) of the wanted ids that some archive supplies."""
     cands = source_candidates(docs, year).join(wanted_ids, "object_id", "left_semi")
-    best = (cands.groupBy("object_id")
+    return (cands.groupBy("object_id")
             .agg(F.max(F.struct((-F.col("tier")).alias("neg_tier"), F.col("archive"))).alias("b"))
             .select("object_id", (-F.col("b.neg_tier")).cast("int").alias("tier"),
                     F.col("b.archive").alias("archive")))
-    return wanted_ids.join(best, "object_id", "left")
 
 
 def missing_rows(watched: DataFrame, docs: DataFrame, year: int) -> DataFrame:
