@@ -111,3 +111,19 @@ def add_nullable(a: ColumnOrName, b: ColumnOrName) -> Column:
     """Sum of two values, or whichever is present; null only if both are."""
     a, b = _c(a), _c(b)
     return F.coalesce(a + b, a, b)
+
+
+def substitute(c: ColumnOrName, pattern: str, replacement: str) -> Column:
+    """Regular-expression replacement; ``$1`` refers to the first group
+    (e.g. pull a bracketed year out of a title)."""
+    return F.regexp_replace(_c(c), pattern, replacement)
+
+
+def format_key(template: str, *cols: ColumnOrName) -> Column:
+    """Builds URLs and member names from a ``%s`` template."""
+    return F.format_string(template, *[_c(c) for c in cols])
+
+
+def apply_cleaners(df, cleaners: dict):
+    """Per-column cleaning: ``{column: Column -> Column}`` in one projection."""
+    return df.withColumns({name: fn(F.col(name)) for name, fn in cleaners.items()})

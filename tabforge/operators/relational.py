@@ -95,3 +95,8 @@ def stack(train: DataFrame, test: DataFrame, tag_col: str = "sample") -> DataFra
     """Union by name with a source tag; columns missing on one side are null."""
     return (train.withColumn(tag_col, F.lit("train"))
             .unionByName(test.withColumn(tag_col, F.lit("test")), allowMissingColumns=True))
+
+
+def join_fill(a: DataFrame, b: DataFrame, keys: Sequence[str], value=0) -> DataFrame:
+    """Inner join on several keys, then nulls in the result become ``value``."""
+    return a.join(b, list(keys), "inner").fillna(value)
