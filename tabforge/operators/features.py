@@ -98,8 +98,15 @@ class LabelEncoder:
 
     cols: Sequence[str]
     levels: dict = field(default_factory=dict)
+    max_levels: int = 10_000
 
     def fit(self, df: DataFrame) -> "LabelEncoder":
+        """Distinct counts are checked first, so a high-cardinality column is
+        refused before its values are gathered."""
+        counts = _first_row(df.agg(*[F.approx_count_distinct(c).alias(c) for c in self.cols]))
+        for c in self.cols:
+            if counts[c] > self.max_levels:
+                raise ValueError(f"{c} has about {counts[c]} levels, more than {self.max_levels}")
         row = _first_row(df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in self.cols]))
         self.levels = {c: list(row[c]) for c in self.cols}
         return self
@@ -128,6 +135,10 @@ class Dummies:
     def fit(self, df: DataFrame) -> "Dummies":
         todo = [c for c in self.cols if c not in self.levels]
         if todo:
+            counts = _first_row(df.agg(*[F.approx_count_distinct(c).alias(c) for c in todo]))
+            for c in todo:
+                if counts[c] > 2 * self.max_levels:
+                    raise ValueError(f"{c} has about {counts[c]} levels, more than {self.max_levels}")
             row = _first_row(df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in todo]))
             for c in todo:
                 lv = list(row[c])

@@ -100,3 +100,26 @@ def stack(train: DataFrame, test: DataFrame, tag_col: str = "sample") -> DataFra
 def join_fill(a: DataFrame, b: DataFrame, keys: Sequence[str], value=0) -> DataFrame:
     """Inner join on several keys, then nulls in the result become ``value``."""
     return a.join(b, list(keys), "inner").fillna(value)
+
+
+def select_at(df: DataFrame, positions: Sequence[int]) -> DataFrame:
+    """Columns by position."""
+    return df.select(*[df.columns[i] for i in positions])
+
+
+def split_by_type(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(text columns, all other columns), read from the schema."""
+    text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    other = [c for c in df.columns if c not in text]
+    return df.select(*text), df.select(*other)
+
+
+def dedupe_columns(df: DataFrame) -> DataFrame:
+    """Keeps the first column of each (case-insensitive) name."""
+    seen, keep = set(), []
+    for i, c in enumerate(df.columns):
+        if c.lower() not in seen:
+            seen.add(c.lower())
+            keep.append(i)
+    renamed = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
+    return renamed.select(*[F.col(f"_c{i}").alias(df.columns[i]) for i in keep])

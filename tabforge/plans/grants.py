@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from pyspark.ml.classification import GBTClassifier, OneVsRest
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions.codes import argmax, lookup
 from tabforge.operators import models as mdl
+from tabforge.operators import profile
 from tabforge.operators.neural import MultiNetTrainer, NetSpec
 from tabforge.operators.relational import distinct_rows, unpivot_non_null
 from tabforge.plans.passengers import holdout_part
@@ -159,9 +160,7 @@ def risk_feature_importance(spark: SparkSession, base_dir: str, k: int = 20) ->
     _, qs, model = _forest(spark, base_dir)
     imp = model.featureImportances.toArray().tolist()
     table = spark.createDataFrame(list(zip(qs, [float(v) for v in imp])), "feature string, importance double")
-    ranked = table.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.desc("importance"), F.asc("feature"))).cast("int"))
-    return ranked.where(F.col("rank") <= k).select("rank", "feature", "importance")
+    return profile.top_k(table, F.col("importance"), k, ties=[F.asc("feature")]).select("rank", "feature", "importance")
 
 
 def risk_probabilities(pred: DataFrame) -> F.Column:

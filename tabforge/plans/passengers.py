@@ -8,12 +8,13 @@ training rows and applied to train and test alike.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions.codes import cut, lookup
 from tabforge.functions.text import contains_flag, first_match, flag
 from tabforge.operators import features as fx
+from tabforge.operators import profile
 from tabforge.operators.relational import distinct_rows, sequential_ids
 from tabforge.sources.tables import read_table
 
@@ -164,20 +165,7 @@ def passenger_l2_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pair_stats(df: DataFrame, cols) -> DataFrame:
-    """Pearson correlation of every ordered pair over pairwise-complete rows,
-    in long form, from one aggregate.  Null when fewer than two rows or a
-    constant column (``try_divide`` never raises)."""
-    aggs = []
-    for a in cols:
-        for b in cols:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa, xb = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
-            n = F.count_if(both)
-            corr = F.try_divide(F.covar_pop(xa, xb), F.stddev_pop(xa) * F.stddev_pop(xb))
-            aggs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), n.cast("bigint").alias("n"),
-                                 F.when((n >= 2) & (F.stddev_pop(xa) > 0) & (F.stddev_pop(xb) > 0),
-                                        F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0))).alias("corr")))
-    return df.agg(F.array(*aggs).alias("pairs")).select(F.inline("pairs"))
+    return profile.pair_correlations(df, cols)
 
 
 def passenger_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -191,9 +179,8 @@ def top_label_correlations(spark: SparkSession, base_dir: str, k: int = 10) -> D
     pairs = pair_stats(passengers(spark, base_dir).where(is_train()), NUMERIC)
     ia = lookup("col_a", order)
     ib = lookup("col_b", order)
-    ranked = (pairs.where((ia < ib) & F.col("corr").isNotNull())
-              .withColumn("rank", F.row_number().over(Window.orderBy(F.desc("corr"), ia, ib)).cast("int")))
-    return ranked.where(F.col("rank") <= k).select("rank", "col_a", "col_b", "corr")
+    kept = pairs.where((ia < ib) & F.col("corr").isNotNull())
+    return profile.top_k(kept, F.col("corr"), k, ties=[ia, ib]).select("rank", "col_a", "col_b", "corr")
 
 
 PCA_COLS = ["Pclass", "Age", "SibSp", "Parch", "Fare"]
@@ -261,15 +248,7 @@ def passenger_fisher_projection(spark: SparkSession, base_dir: str) -> DataFrame
 def column_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per column of the table as stored: position, type, non-null count and
     row count, from one aggregate."""
-    df = read_table(spark, base_dir, "passengers")
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count(F.col(f.name)).alias(f"_nn{i}") for i, f in enumerate(fields)]
-    row = df.agg(*aggs)
-    items = [F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column"),
-                      F.lit(f.dataType.simpleString()).alias("data_type"),
-                      F.col(f"_nn{i}").cast("bigint").alias("non_null"),
-                      F.col("_rows").cast("bigint").alias("rows")) for i, f in enumerate(fields)]
-    return row.select(F.inline(F.array(*items)))
+    return profile.overview(read_table(spark, base_dir, "passengers"))
 
 
 def holdout_part(key: str, seed: int, test_size: float) -> Column:
