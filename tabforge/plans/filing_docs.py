@@ -2,10 +2,10 @@
 
 Each archive member is one XML document rooted at ``Return`` with a header
 part and one form (``IRS990``, ``IRS990EZ`` or ``IRS990PF``), plus optional
-schedules.  A declarative field map (``FIELD_MAP`` below) names, per output
-column, the leaf it comes from on each form; the ``from_xml`` schema is derived
-from it, so every document is parsed exactly once, inside the JVM, and only
-the leaves the map names are materialised.  Every leaf is read as text (with
+schedules.  A declarative field map (the ``Section`` tables below) names, per
+output column, the leaf it comes from on each form; the ``from_xml`` schema is
+derived from it, so every document is parsed exactly once, inside the JVM, and
+only the leaves the map names are materialised.  Every leaf is read as text (with
 entities decoded, untrimmed) and typed afterwards, so a bad amount becomes a
 null plus a recorded reason instead of a failed job.
 
@@ -160,8 +160,10 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     parsed = F.from_xml(F.col("xml"), document_schema(), XML_OPTIONS)
     top = top_level_xml("member")
     root = F.regexp_extract(F.col("xml"), ROOT_NAME, 1)
+    # The parse sits behind a one-row generator: the optimizer would otherwise
+    # inline it into every field reference and parse each document many times.
     out = docs.select("object_id", "archive", "member",
-                      F.when(top, parsed).alias("d"), root.alias("_root"), top.alias("_top"))
+                      F.explode(F.array(F.when(top, parsed))).alias("d"), root.alias("_root"), top.alias("_top"))
     reason = (F.when(~F.col("_top"), F.lit("not_top_level_xml"))
               .when(F.col("d._corrupt_record").isNotNull(), F.lit("malformed_xml"))
               .when(F.col("_root") != "Return", F.lit("no_return")))
