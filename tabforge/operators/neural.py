@@ -9,9 +9,10 @@ networks here need ReLU layers, dropout, mini-batches and adaptive optimisers
    whose rows it holds (models differ by fold or by setting, so many
    cross-validation fits share one pass over the data);
 3. each partition emits, per model, its row count and its weights times that
-   count in long form (model, index, value); a grouped sum averages them
-   across partitions (parameter averaging), so only one weight vector per
-   model reaches the driver, never rows.
+   count as one array; the arrays are summed element-wise in two levels
+   (buckets of partitions, then models), so no task merges more than a
+   bounded number of vectors and only one weight vector per model reaches the
+   driver, never rows (parameter averaging).
 
 Scoring is an Arrow-batched ``mapInPandas`` over the broadcast weights.
 """
@@ -144,8 +145,21 @@ def local_epoch(w: np.ndarray, spec: NetSpec, x: np.ndarray, y: np.ndarray, seed
     return w
 
 
-AVG_SCHEMA = T.StructType([T.StructField("model", T.IntegerType()), T.StructField("idx", T.IntegerType()),
-                           T.StructField("wsum", T.DoubleType()), T.StructField("n", T.LongType())])
+AVG_SCHEMA = T.StructType([
+    T.StructField("model", T.IntegerType()), T.StructField("bucket", T.IntegerType()),
+    T.StructField("n", T.LongType()), T.StructField("wsum", T.ArrayType(T.DoubleType())),
+    T.StructField("loss_sum", T.DoubleType()), T.StructField("loss_n", T.LongType())])
+# Partition results are summed in two levels: first within buckets of
+# partitions, then per model, so no task merges more than about this many
+# weight vectors.
+TREE_FANOUT = 32
+
+
+def _sum_arrays(col: str) -> Column:
+    """Element-wise sum of the arrays in a group (a bounded number per group)."""
+    return F.aggregate(F.collect_list(col), F.array().cast("array<double>"),
+                       lambda acc, x: F.when(F.size(acc) == 0, x)
+                       .otherwise(F.zip_with(acc, x, lambda a, b: a + b)))
 
 
 def mean_loss(w: np.ndarray, spec: NetSpec, x: np.ndarray, y: np.ndarray) -> float:
@@ -208,36 +222,42 @@ class MultiNetTrainer:
                 pdf = pd.concat(frames, ignore_index=True)
                 x_all = np.stack(pdf["features"].to_numpy()) if len(pdf) else np.zeros((0, 0))
                 y_all = pdf["label"].to_numpy(dtype=float)
-                for i in scoring:
-                    sel = pdf[f"_v{i}"].to_numpy(dtype=bool)
-                    n = int(sel.sum())
-                    if n:
-                        loss = mean_loss(bc.value[i], specs[i], x_all[sel], y_all[sel])
-                        yield pd.DataFrame({"model": [np.int32(i)], "idx": [np.int32(-1)],
-                                            "wsum": [loss * n], "n": [np.int64(n)]})
-                for i in active:
-                    sel = pdf[f"_m{i}"].to_numpy(dtype=bool)
-                    n = int(sel.sum())
-                    if n == 0:
-                        continue
-                    w = local_epoch(bc.value[i], specs[i], x_all[sel], y_all[sel],
-                                    seed=specs[i].seed * 1_000_003 + epoch * 7919 + pid)
-                    yield pd.DataFrame({"model": np.int32(i), "idx": np.arange(len(w), dtype=np.int32),
-                                        "wsum": w * n, "n": np.int64(n)})
-
-            avg = (data.mapInPandas(train, AVG_SCHEMA).groupBy("model", "idx")
-                   .agg((F.sum("wsum") / F.sum("n")).alias("w")).collect())
-            losses = {row["model"]: row["w"] for row in avg if row["idx"] == -1}
-            for i in scoring:
-                if i in losses:
-                    self.history[i].append(losses[i])
-                    if losses[i] < best[i][0]:
-                        best[i] = (losses[i], np.array(self.weights[i]))
-            updated = {i: np.array(self.weights[i]) for i in active}
-            for row in avg:
-                if row["idx"] >= 0 and row["model"] in updated:
-                    updated[row["model"]][row["idx"]] = row["w"]
-            self.weights.update(updated)
+                out = []
+                for i in sorted(set(active) | set(scoring)):
+                    loss_sum, loss_n, wsum, n = None, 0, None, 0
+                    if i in scoring:
+                        sel = pdf[f"_v{i}"].to_numpy(dtype=bool)
+                        loss_n = int(sel.sum())
+                        if loss_n:
+                            loss_sum = mean_loss(bc.value[i], specs[i], x_all[sel], y_all[sel]) * loss_n
+                    if i in active:
+                        sel = pdf[f"_m{i}"].to_numpy(dtype=bool)
+                        n = int(sel.sum())
+                        if n:
+                            w = local_epoch(bc.value[i], specs[i], x_all[sel], y_all[sel],
+                                            seed=specs[i].seed * 1_000_003 + epoch * 7919 + pid)
+                            wsum = (w * n).tolist()
+                    if n or loss_n:
+                        out.append((i, pid % TREE_FANOUT, n, wsum, loss_sum, loss_n))
+                if out:
+                    yield pd.DataFrame(out, columns=[f.name for f in AVG_SCHEMA.fields])
+
+            parts = data.mapInPandas(train, AVG_SCHEMA)
+            level1 = parts.groupBy("model", "bucket").agg(
+                F.sum("n").alias("n"), _sum_arrays("wsum").alias("wsum"),
+                F.sum("loss_sum").alias("loss_sum"), F.sum("loss_n").alias("loss_n"))
+            totals = level1.groupBy("model").agg(
+                F.sum("n").alias("n"), _sum_arrays("wsum").alias("wsum"),
+                F.sum("loss_sum").alias("loss_sum"), F.sum("loss_n").alias("loss_n")).collect()
+            for row in totals:
+                i = row["model"]
+                if i in scoring and row["loss_n"]:
+                    loss = row["loss_sum"] / row["loss_n"]
+                    self.history[i].append(loss)
+                    if loss < best[i][0]:
+                        best[i] = (loss, np.array(self.weights[i]))
+                if i in active and row["n"] and row["wsum"]:
+                    self.weights[i] = np.asarray(row["wsum"], dtype=float) / row["n"]
             bc.unpersist()
         for i in with_val:
             if best[i][1] is not None:
