@@ -123,3 +123,18 @@ def dedupe_columns(df: DataFrame) -> DataFrame:
             keep.append(i)
     renamed = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
     return renamed.select(*[F.col(f"_c{i}").alias(df.columns[i]) for i in keep])
+
+
+def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, spread: Column,
+                salts: int = 16, how: str = "inner") -> DataFrame:
+    """Equi-join where one key value may hold a large share of ``big``.
+
+    ``big`` rows get a salt from ``spread`` (a column that varies within a
+    key, e.g. a row id) and ``small`` is replicated once per salt, so a hot
+    key's rows are spread over ``salts`` partitions instead of one; the small
+    side grows by the factor ``salts`` only.
+    """
+    b = big.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int"))
+    s = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    cond = (b[big_key] == s[small_key]) & (b["_salt"] == s["_salt"])
+    return b.join(s, cond, how).drop(b["_salt"]).drop(s["_salt"])

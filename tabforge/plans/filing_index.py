@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.dates import parse_day
 from tabforge.functions.text import is_ascii_digits, normalize_ein
-from tabforge.operators.relational import distinct_rows, latest_per_key
+from tabforge.operators.relational import distinct_rows, latest_per_key, salted_join
 from tabforge.sources.tables import read_table
 
 INDEX_COLUMNS = ["RETURN_ID", "FILING_TYPE", "EIN", "TAX_PERIOD", "SUB_DATE", "TAXPAYER_NAME",
@@ -66,11 +66,16 @@ def watched_index(universe: DataFrame, index: DataFrame, year: int) -> DataFrame
     """Index rows of one year for watched organisations, one per (org_id, RETURN_ID).
 
     The year filter reaches the Parquet scan.  An EIN shared by two
-    organisations gives a row for each.  A hot sponsor EIN only meets a few
-    universe rows; if its partition is skewed, adaptive execution splits it.
+    organisations gives a row for each.  One sponsor EIN may hold a large
+    share of the index, so the join is salted by RETURN_ID: the hot EIN's rows
+    spread over many partitions while the small universe is replicated per
+    salt.
     """
     rows = index.where(F.col("INDEX_YEAR") == year).select(*INDEX_COLUMNS)
-    joined = rows.join(universe, rows["EIN"] == universe["ein"]).drop(universe["ein"])
+    # Column names are case-insensitive: the universe's ``ein`` is renamed so
+    # dropping it cannot drop the index's ``EIN``.
+    uni = universe.withColumnRenamed("ein", "_universe_ein")
+    joined = salted_join(rows, uni, "EIN", "_universe_ein", F.col("RETURN_ID")).drop("_universe_ein")
     return distinct_rows(joined, ["org_id", "RETURN_ID"]).select("org_id", *INDEX_COLUMNS)
 
 
