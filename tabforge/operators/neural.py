@@ -283,3 +283,37 @@ class MultiNetTrainer:
                 yield res
 
         return df.select(*keep, "features").mapInPandas(score, schema)
+
+    def accuracy_by_model(self, df: DataFrame, rows_of: dict[int, Column]) -> dict[int, tuple[int, float]]:
+        """Held-out (rows, accuracy) of several binary (sigmoid) or softmax
+        models in one scoring pass: ``rows_of`` gives each model's rows."""
+        spark = df.sparkSession
+        ids = sorted(rows_of)
+        bc = spark.sparkContext.broadcast({i: self.weights[i] for i in ids})
+        specs = {i: self.models[i][0] for i in ids}
+        flags = [F.coalesce(rows_of[i], F.lit(False)).alias(f"_e{i}") for i in ids]
+        data = df.select("features", F.col("label").cast("double").alias("label"), *flags)
+        schema = T.StructType([T.StructField("model", T.IntegerType()), T.StructField("n", T.LongType()),
+                               T.StructField("correct", T.LongType())])
+
+        def score(batches):
+            for pdf in batches:
+                if len(pdf) == 0:
+                    continue
+                x = np.stack(pdf["features"].to_numpy())
+                y = pdf["label"].to_numpy(dtype=float)
+                out = []
+                for i in ids:
+                    sel = pdf[f"_e{i}"].to_numpy(dtype=bool)
+                    if not sel.any():
+                        continue
+                    o, _, _, _ = forward(bc.value[i], specs[i], x[sel])
+                    pred = (o[:, 0] > 0.5).astype(float) if specs[i].output == "sigmoid" else o.argmax(axis=1)
+                    out.append((i, int(sel.sum()), int((pred == y[sel]).sum())))
+                yield pd.DataFrame(out, columns=["model", "n", "correct"])
+
+        rows = (data.mapInPandas(score, schema).groupBy("model")
+                .agg(F.sum("n").alias("n"), F.sum("correct").alias("c")).collect())
+        bc.unpersist()
+        return {r["model"]: (r["n"], r["c"] / r["n"]) for r in rows}
+

@@ -126,16 +126,9 @@ def _fold_copies(data: DataFrame, k: int, cols: list[str]) -> DataFrame:
 
 def _evaluate(trainer: MultiNetTrainer, copies: DataFrame, model_of) -> dict:
     """Held-out accuracy per model: the rows of fold f in copy f, scored by
-    every model fitted without fold f, in one pass."""
-    out = {}
+    every model fitted without fold f, in one scoring pass."""
     held = copies.where(F.col("copy") == F.col("fold"))
-    for m, (f, _) in model_of.items():
-        pred = trainer.predict(held.where(F.col("fold") == f), m, ["label"])
-        row = pred.agg(F.count(F.lit(1)).alias("n"),
-                       F.avg(((F.col("output")[0] > 0.5).cast("double") == F.col("label")).cast("double"))
-                       .alias("a")).first()
-        out[m] = (row["n"], row["a"])
-    return out
+    return trainer.accuracy_by_model(held, {m: F.col("fold") == f for m, (f, _) in model_of.items()})
 
 
 def survival_net_cv(spark: SparkSession, base_dir: str, k: int = 10, seed: int = 1) -> DataFrame:
