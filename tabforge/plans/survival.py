@@ -69,6 +69,27 @@ def survival_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
     return pred.select("PassengerId", (mdl.positive_probability(pred) > 0.5).cast("int").alias("Survived"))
 
 
+def survival_holdout_accuracy(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """One row: the boosted model's accuracy on a seeded 20% of labelled
+    training passengers (features and model fitted on the rest), beside the
+    majority-class share of the fitting rows."""
+    df = ps.passengers(spark, base_dir)
+    lab = ps.labelled_train(df).withColumn("part", ps.holdout_part("PassengerId", seed, 0.2))
+    fit_rows = lab.where(F.col("part") == "fit")
+    x, cols = tree_features(lab, fit_rows)
+    x = mdl.assemble(x, cols)
+    fit_set = mdl.sized_for_fit(x.where(F.col("part") == "fit").select("features", "Survived"))
+    model = mdl.gbt_classifier(label="Survived").fit(fit_set)
+    pred = model.transform(x)
+    held = F.col("part") == "holdout"
+    survivors = F.count_if(~held & (F.col("Survived") == 1))
+    n_fit = F.count_if(~held)
+    return pred.agg(
+        n_fit.cast("bigint").alias("n_fit"), F.count_if(held).cast("bigint").alias("n_holdout"),
+        F.avg(F.when(held, (F.col("prediction") == F.col("Survived")).cast("double"))).alias("accuracy"),
+        (F.greatest(survivors, n_fit - survivors) / n_fit).alias("majority_share"))
+
+
 def survival_adaboost(spark: SparkSession, base_dir: str, rounds: int = 50) -> DataFrame:
     df = ps.passengers(spark, base_dir)
     x, cols = tree_features(df, ps.labelled_train(df))
