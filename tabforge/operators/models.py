@@ -114,7 +114,11 @@ class AdaBoost:
             # renormalising needs no second pass.
             new = scored.select("features", "label",
                                 (F.col("w") * F.exp(F.lit(alpha) * F.col("miss")) / F.lit(2 * (1 - err))).alias("w"))
-            data = new.cache()
+            new = new.cache()
+            new.count()  # materialised before the previous round's weights are released
+            data.unpersist()
+            data = new
+        data.unpersist()
         base.unpersist()
         return self
 

@@ -200,9 +200,11 @@ class MultiNetTrainer:
         flags = [F.coalesce(self.models[i][1], F.lit(False)).alias(f"_m{i}") for i in ids]
         vals = [F.coalesce(self.models[i][2], F.lit(False)).alias(f"_v{i}") for i in ids if len(self.models[i]) > 2]
         with_val = {i for i in ids if len(self.models[i]) > 2}
-        data = df.select(F.col("features"), F.col("label").cast("double").alias("label"), *flags, *vals).cache()
-        n_parts = max(1, -(-data.count() // rows_per_partition))
-        data = data.repartition(n_parts).cache()
+        staged = df.select(F.col("features"), F.col("label").cast("double").alias("label"), *flags, *vals).cache()
+        n_parts = max(1, -(-staged.count() // rows_per_partition))
+        data = staged.repartition(n_parts).cache()
+        data.count()
+        staged.unpersist()
         self.weights = {i: init_weights(self.models[i][0]) for i in ids}
         self.history = {i: [] for i in with_val}
         best = {i: (float("inf"), None) for i in with_val}

@@ -137,6 +137,7 @@ def risk_boosted_multiclass(spark: SparkSession, base_dir: str, trees: int = 30)
     fit_set = mdl.sized_for_fit(_train(x).select("features", "label"))
     ovr = OneVsRest(classifier=GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.2, seed=1), parallelism=4)
     model = ovr.fit(fit_set)
+    fit_set.unpersist()
     pred = model.transform(_scored(x))
     code = F.col("prediction").cast("int")
     return pred.select("GrntId", code.alias("predicted_code"), _level_name(code).alias("predicted_level"))
@@ -145,7 +146,9 @@ def risk_boosted_multiclass(spark: SparkSession, base_dir: str, trees: int = 30)
 def _forest(spark, base_dir):
     x, qs = _tree_inputs(spark, base_dir)
     fit_set = mdl.sized_for_fit(_train(x).select("features", "label"))
-    return x, qs, mdl.random_forest(trees=100, impurity="entropy").fit(fit_set)
+    model = mdl.random_forest(trees=100, impurity="entropy").fit(fit_set)
+    fit_set.unpersist()
+    return x, qs, model
 
 
 def risk_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:

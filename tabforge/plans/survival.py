@@ -65,6 +65,7 @@ def survival_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
     x = mdl.assemble(x, cols)
     fit_set = mdl.sized_for_fit(x.where(ps.is_train() & F.col("Survived").isin(0, 1)).select("features", "Survived"))
     model = mdl.gbt_classifier(label="Survived").fit(fit_set)
+    fit_set.unpersist()
     pred = model.transform(x.where(F.col("sample") == "test"))
     return pred.select("PassengerId", (mdl.positive_probability(pred) > 0.5).cast("int").alias("Survived"))
 
@@ -80,6 +81,7 @@ def survival_holdout_accuracy(spark: SparkSession, base_dir: str, seed: int = 42
     x = mdl.assemble(x, cols)
     fit_set = mdl.sized_for_fit(x.where(F.col("part") == "fit").select("features", "Survived"))
     model = mdl.gbt_classifier(label="Survived").fit(fit_set)
+    fit_set.unpersist()
     pred = model.transform(x)
     held = F.col("part") == "holdout"
     survivors = F.count_if(~held & (F.col("Survived") == 1))
