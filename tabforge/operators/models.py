@@ -97,11 +97,15 @@ class AdaBoost:
         base = sized_for_fit(df.select("features", F.col(self.label).cast("double").alias("label")))
         n = base.count()
         data = base.withColumn("w", F.lit(1.0 / max(n, 1)))
+        previous = None
         for r in range(self.rounds):
             if r and r % 10 == 0:
                 data = cut_lineage(data)  # a lost executor recomputes from here
             stump = DecisionTreeClassifier(labelCol="label", featuresCol="features", weightCol="w",
                                            maxDepth=1, seed=r).fit(data)
+            if previous is not None:  # this round's weights are cached now
+                previous.unpersist()
+                previous = None
             scored = stump.transform(data).withColumn("miss", (F.col("prediction") != F.col("label")).cast("double"))
             err = scored.agg((F.sum(F.col("w") * F.col("miss")) / F.sum("w")).alias("e")).first()["e"]
             err = min(max(err or 0.0, 1e-10), 1 - 1e-10)
@@ -114,10 +118,9 @@ class AdaBoost:
             # renormalising needs no second pass.
             new = scored.select("features", "label",
                                 (F.col("w") * F.exp(F.lit(alpha) * F.col("miss")) / F.lit(2 * (1 - err))).alias("w"))
-            new = new.cache()
-            new.count()  # materialised before the previous round's weights are released
-            data.unpersist()
-            data = new
+            previous, data = data, new.cache()
+        if previous is not None:
+            previous.unpersist()
         data.unpersist()
         base.unpersist()
         return self
