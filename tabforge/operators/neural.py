@@ -37,7 +37,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 @dataclass(frozen=True)
 class NetSpec:
     """Layer sizes from inputs to outputs, output kind ("softmax", "sigmoid"
-    or "linear"), dropout on hidden layers, optimiser, epochs and batch size."""
+    or "linear"), dropout on hidden layers, optimiser, epochs, batch size and
+    optional decoupled weight decay."""
 
     layers: tuple[int, ...]
     output: str = "softmax"
@@ -47,6 +48,7 @@ class NetSpec:
     batch_size: int = 32
     learning_rate: float = 0.001
     seed: int = 1
+    weight_decay: float = 0.0
 
 
 def init_weights(spec: NetSpec) -> np.ndarray:
@@ -133,6 +135,8 @@ def local_epoch(w: np.ndarray, spec: NetSpec, x: np.ndarray, y: np.ndarray, seed
     for t, start in enumerate(range(0, len(x), spec.batch_size), start=1):
         idx = order[start:start + spec.batch_size]
         g = gradient(w, spec, x[idx], y[idx], rng)
+        if spec.weight_decay:
+            w -= lr * spec.weight_decay * w  # decoupled weight decay
         if spec.optimizer == "adam":
             m = 0.9 * m + 0.1 * g
             v = 0.999 * v + 0.001 * g * g
