@@ -45,3 +45,18 @@ def test_width_rejects_law(spark, sf001):
     out = rf.load_width_rejects(spark, sf001)
     assert out.count() == rf.read_table(spark, sf001, "risk_factors").count()
     assert out.where(F.col("accepted") != (F.size("reasons") == 0)).count() == 0
+
+
+def test_roll_forward_job_runs_once(spark, sf001):
+    import tempfile
+    out = tempfile.mkdtemp(prefix="rollforward-")
+    first = rf.run_roll_forward(spark, sf001, f"{out}/target", f"{out}/csv", f"{out}/quarantine",
+                                now=dt.datetime(2025, 6, 30, 14, 5))
+    expected = rf.risk_factor_roll_forward(spark, sf001).count()
+    landed = spark.read.parquet(f"{out}/target")
+    rejected = spark.read.parquet(f"{out}/quarantine").count()
+    assert first["total"] == expected and first["loaded"] + rejected == expected
+    assert landed.count() == first["loaded"]
+    assert spark.read.option("header", True).csv(f"{out}/csv/risk_factors_06_30_2025_14_05").count() == expected
+    again = rf.run_roll_forward(spark, sf001, f"{out}/target", f"{out}/csv", f"{out}/quarantine")
+    assert again["loaded"] == 0
