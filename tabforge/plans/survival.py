@@ -125,7 +125,7 @@ def survival_boosted_cv(spark: SparkSession, base_dir: str, k: int = 10, seed: i
             return (f, row["n"], row["a"])
         return run
 
-    rows = mdl.in_parallel([one(f) for f in range(k)])
+    rows = mdl.in_parallel([one(f) for f in range(k)], threads=k)
     data.unpersist()
     return spark.createDataFrame(rows, "fold int, n_rows bigint, accuracy double")
 
