@@ -168,3 +168,20 @@ def risk_feature_importance(spark: SparkSession, base_dir: str, k: int = 20) ->
 
 def risk_probabilities(pred: DataFrame) -> F.Column:
     return vector_to_array(F.col("probability"))
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+GRANT_ANSWERS_LONG_SQL = """
+WITH g AS (SELECT DISTINCT * FROM grant_answers)
+SELECT GrntId, question, answer
+FROM (UNPIVOT (SELECT GrntId, """ + ", ".join(QUESTIONS) + """ FROM g)
+      ON """ + ", ".join(QUESTIONS) + """ INTO NAME question VALUE answer)
+"""
+
+GRANT_TRAIN_SCORE_SPLIT_SQL = """
+SELECT DISTINCT GrntId,
+       CASE WHEN StatusCd IS NOT DISTINCT FROM 'AWARDED' THEN 'train' ELSE 'score' END AS part,
+       coalesce(RiskLevel IN ('Low', 'Medium', 'High', 'Very High'), false) AS has_label
+FROM grant_answers
+"""

@@ -413,3 +413,12 @@ j AS (SELECT l.Survived, s.p, greatest(1e-15, least(1 - 1e-15, s.p)) AS pc
 SELECT count(*) AS n, avg(CASE WHEN CAST(p > 0.5 AS INT) = Survived THEN 1.0 ELSE 0.0 END) AS accuracy,
        avg(CASE WHEN Survived = 1 THEN -ln(pc) ELSE -ln(1 - pc) END) AS log_loss
 FROM j"""
+
+_ORDER = "CASE {c} " + " ".join(f"WHEN '{n}' THEN {i}" for i, n in enumerate(NUMERIC)) + " END"
+
+TOP_LABEL_CORRELATIONS_SQL = _P + ", pairs AS (" + _corr_sql()[len(_P):] + f""")
+SELECT CAST(row_number() OVER (ORDER BY corr DESC, {_ORDER.format(c="col_a")}, {_ORDER.format(c="col_b")}) AS INT) AS rank,
+       col_a, col_b, corr
+FROM pairs
+WHERE {_ORDER.format(c="col_a")} < {_ORDER.format(c="col_b")} AND corr IS NOT NULL
+ORDER BY rank LIMIT 10"""

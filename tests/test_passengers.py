@@ -77,3 +77,9 @@ def test_column_overview(spark, sf001):
     rows = ps.column_overview(spark, sf001).collect()
     assert [r.column for r in rows][:3] == ["PassengerId", "Survived", "Pclass"]
     assert {r.data_type for r in rows} == {"bigint", "int", "double", "string"}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_top_correlations_match_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(ps.top_label_correlations(spark, base), base, ps.TOP_LABEL_CORRELATIONS_SQL)
