@@ -422,3 +422,25 @@ SELECT CAST(row_number() OVER (ORDER BY corr DESC, {_ORDER.format(c="col_a")}, {
 FROM pairs
 WHERE {_ORDER.format(c="col_a")} < {_ORDER.format(c="col_b")} AND corr IS NOT NULL
 ORDER BY rank LIMIT 10"""
+
+PASSENGER_NET_FEATURES_SQL = _P + """,
+s1 AS (
+  SELECT *, CASE WHEN contains(Name, 'Master') THEN 1 ELSE 0 END AS Is_kid,
+         CASE WHEN Age IS NULL AND contains(Name, 'Master') THEN 9.0 ELSE Age END AS a0
+  FROM p),
+s2 AS (SELECT *, CASE WHEN a0 < 1 THEN 3.0 ELSE a0 END AS a1 FROM s1),
+st AS (SELECT median(a1) AS ma, median(Fare) AS mf FROM s2 WHERE sample = 'train'),
+mo AS (SELECT Embarked AS m FROM s2 WHERE sample = 'train' AND Embarked IS NOT NULL
+       GROUP BY Embarked ORDER BY count(*) DESC, Embarked LIMIT 1)
+SELECT PassengerId, sample,
+       CAST(CASE Pclass WHEN 1 THEN 3 WHEN 3 THEN 1 ELSE Pclass END AS INT) AS Pclass_swapped,
+       CAST(CASE Sex WHEN 'female' THEN 0 WHEN 'male' THEN 1 END AS INT) AS Sex_code,
+       coalesce(a1, st.ma) AS Age, coalesce(Fare, st.mf) AS Fare,
+       CASE WHEN coalesce(Embarked, (SELECT m FROM mo)) = 'Q' THEN 1 ELSE 0 END AS Embarked_Q,
+       CASE WHEN coalesce(Embarked, (SELECT m FROM mo)) = 'S' THEN 1 ELSE 0 END AS Embarked_S,
+       CASE WHEN contains(Name, 'Mrs') THEN 1 ELSE 0 END AS Is_Married_Fem,
+       CASE WHEN Pclass = 1 THEN 1 ELSE 0 END AS Is_Firstclass,
+       Is_kid,
+       CASE WHEN SibSp > 2 THEN 1 ELSE 0 END AS Has_Siblings,
+       CASE WHEN Parch > 1 THEN 1 ELSE 0 END AS Has_Parent
+FROM s2, st"""

@@ -83,3 +83,9 @@ def test_column_overview(spark, sf001):
 def test_top_correlations_match_sql(spark, request, which):
     base = request.getfixturevalue(which)
     assert_same(ps.top_label_correlations(spark, base), base, ps.TOP_LABEL_CORRELATIONS_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_net_features_match_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(ps.passenger_net_features(spark, base), base, ps.PASSENGER_NET_FEATURES_SQL)
