@@ -444,3 +444,11 @@ SELECT PassengerId, sample,
        CASE WHEN SibSp > 2 THEN 1 ELSE 0 END AS Has_Siblings,
        CASE WHEN Parch > 1 THEN 1 ELSE 0 END AS Has_Parent
 FROM s2, st"""
+
+_PASSENGER_TYPES = [("PassengerId", "bigint"), ("Survived", "int"), ("Pclass", "int"), ("Name", "string"),
+                    ("Sex", "string"), ("Age", "double"), ("SibSp", "int"), ("Parch", "int"), ("Ticket", "string"),
+                    ("Fare", "double"), ("Cabin", "string"), ("Embarked", "string"), ("sample", "string")]
+
+COLUMN_OVERVIEW_SQL = " UNION ALL ".join(
+    f"SELECT {i + 1} AS position, '{c}' AS \"column\", '{t}' AS data_type, count({c}) AS non_null, "
+    f"count(*) AS rows FROM passengers" for i, (c, t) in enumerate(_PASSENGER_TYPES))

@@ -89,3 +89,9 @@ def test_top_correlations_match_sql(spark, request, which):
 def test_net_features_match_sql(spark, request, which):
     base = request.getfixturevalue(which)
     assert_same(ps.passenger_net_features(spark, base), base, ps.PASSENGER_NET_FEATURES_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_column_overview_matches_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(ps.column_overview(spark, base), base, ps.COLUMN_OVERVIEW_SQL)
