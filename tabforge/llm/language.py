@@ -43,7 +43,7 @@ class LanguageModel:
         #: Rows of ``scores`` that hold a word's or an n-gram's log frequency in each language.
         self.words = {w: i for i, w in enumerate(words)}
         self.grams = {g: i for i, g in enumerate(grams, len(words))}
-        n = np.array([*words.values(), *grams.values()]).reshape(-1, len(languages))
+        n = np.array([*words.values(), *grams.values()]).reshape(len(words) + len(grams), len(languages))
         self.scores = np.log((n + 0.5) / (total + 0.5 * len(counts) + 1)).astype(np.float32)
 
     def rows(self, word: str) -> list[int]:
