@@ -8,18 +8,17 @@ documents; every text is scored whole.
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabforge.llm.text import add_columns, bounded_sample, fold
+from tabforge.llm.text import add_columns, bounded_sample, fold, letter_words
 
-LETTERS = re.compile(r"[^\W\d_]+")
 #: Longest first: a word backs off from one length to the next.
 NGRAM_LENGTHS = (4, 3, 2, 1)
 #: Distinct words whose scores a task remembers before it starts afresh.
@@ -73,20 +72,21 @@ class LanguageModel:
 
         def score(texts: list[str | None]) -> tuple[list[str], list[float]]:
             nonlocal table
-            words = [LETTERS.findall(t.lower()) if t else [] for t in texts]
+            codes, words, size = letter_words(texts)
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
                 table = table[:0]
-            fresh = [w for w in set(chain.from_iterable(words)) if w not in known]
+            fresh = [w for w in words if w not in known]
             known.update(zip(fresh, range(len(known), len(known) + len(fresh))))
             table = np.concatenate([table, self.word_scores(fresh)])
-            best, share = [], []
-            for text, own in zip(texts, words):
-                if not own or not self.languages or not any(map(str.isalpha, text)):
+            own = table[np.fromiter(map(known.__getitem__, words), np.int64, len(words))]
+            best, share, ends = [], [], np.cumsum(size).tolist()
+            for text, n, end in zip(texts, size.tolist(), ends):
+                if not n or not self.languages or not any(map(str.isalpha, text)):
                     best.append(UNKNOWN)
                     share.append(0.0)
                     continue
-                total = table[np.fromiter(map(known.__getitem__, own), np.int64, len(own))].sum(0, dtype=np.float64)
+                total = own[codes[end - n:end]].sum(0, dtype=np.float64)
                 odds = np.exp(total - total.max())
                 best.append(self.languages[int(total.argmax())])
                 share.append(float(odds.max() / odds.sum()))
@@ -113,12 +113,11 @@ def fit(docs: DataFrame, *, text: str = "text", lang: str = "lang", key: str = "
                           "key", sample_docs)
 
     def count(batches):
-        seen: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
-            for label, body in zip(batch["lang"], batch["text"]):
-                seen[label].update(LETTERS.findall(body.lower()))
-        import pandas as pd
-        yield pd.DataFrame([(a, w, n) for a, c in seen.items() for w, n in c.items()], columns=["lang", "word", "n"])
+            for label, own in batch.groupby("lang"):
+                codes, words, _ = letter_words(own["text"].tolist())
+                n = np.bincount(codes, minlength=len(words))
+                yield pd.DataFrame({"lang": label, "word": words, "n": n})[n > 0]
 
     counted = (rows.select("lang", "text").mapInPandas(count, "lang string, word string, n long")
                .groupBy("lang", "word").agg(F.sum("n").alias("n")).where("n > 1").toPandas())

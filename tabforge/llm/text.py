@@ -81,3 +81,36 @@ def lower_ascii(col: Column) -> Column:
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     return F.when(F.octet_length(col) == F.char_length(col), F.lower(col)).otherwise(
         F.translate(col, upper, upper.lower()))
+
+
+def number_words(texts: list[bytes], inside: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Words of UTF-8 texts: longest runs of bytes that are ``inside`` (a flag per byte value).
+
+    Returns the word numbers of all texts in order, the distinct words that
+    they number (with unused entries for what lies between words), and how many
+    words each text has.
+    """
+    ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    if not len(data):
+        return np.zeros(0, np.int64), pa.array([], pa.binary()), np.zeros(len(texts), np.int64)
+    word = inside[data]
+    start = np.ones(len(data) + 1, bool)
+    start[1:-1] = word[1:] != word[:-1]
+    start[ends] = True
+    at = np.flatnonzero(start).astype(np.int32)
+    runs = pa.BinaryArray.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(data)])
+    runs, word = runs.dictionary_encode(), word[at[:-1]]
+    before = np.r_[0, np.cumsum(word)][np.searchsorted(at, np.r_[0, ends])]
+    return runs.indices.to_numpy()[word], runs.dictionary, np.diff(before)
+
+
+BYTES = np.arange(256)
+NOT_SPACE = (BYTES != 32) & ((BYTES < 9) | (BYTES > 13))
+LETTER = (BYTES >= 128) | ((BYTES >= 97) & (BYTES <= 122))
+
+
+def letter_words(texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray]:
+    """Lower-case words of ASCII letters and characters beyond ASCII, as ``number_words`` returns them."""
+    codes, words, size = number_words([t.lower().encode() if t else b"" for t in texts], LETTER)
+    return codes, words.cast(pa.string()).to_pylist(), size
