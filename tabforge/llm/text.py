@@ -29,17 +29,19 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_BY
 
 
 def add_columns(docs: DataFrame, start: Callable[[], Callable[[list], list]], new: T.StructType, *,
-                text: str = "text", keep: list[str] | None = None) -> DataFrame:
+                text: str = "text", keep: list[str] | None = None, also: tuple[str, ...] = ()) -> DataFrame:
     """Columns computed in Python from each whole text.
 
     ``start`` runs once per task and returns a function from a list of texts
     (None where null) to one array or list per field of ``new``.  ``keep``
     names the input columns to carry (default all); those that clash with a
-    new name are replaced.
+    new name are replaced.  The function also gets the values of the columns in
+    ``also``, one list each.
     """
     made = {f.name.lower() for f in new.fields}
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in made]
     source = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)],
+                         *[F.col(f"`{c}`").alias(f"also{i}") for i, c in enumerate(also)],
                          F.col(f"`{text}`").cast("string").alias("the_text"))
     out = T.StructType([T.StructField(c, docs.schema[c].dataType) for c in kept] + new.fields)
     names = out.names
@@ -48,7 +50,8 @@ def add_columns(docs: DataFrame, start: Callable[[], Callable[[list], list]], ne
     def run(batches):
         apply = start()
         for batch in slices(batches, "the_text"):
-            values = apply(batch.column("the_text").to_pylist())
+            values = apply(batch.column("the_text").to_pylist(),
+                           *[batch.column(f"also{i}").to_pylist() for i in range(len(also))])
             arrays = [v if isinstance(v, pa.Array) else pa.array(v, type=t) for v, t in zip(values, arrow)]
             yield pa.RecordBatch.from_arrays([batch.column(f"c{i}") for i in range(len(kept))] + arrays, names=names)
 
