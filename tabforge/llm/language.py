@@ -12,12 +12,12 @@ from collections import defaultdict
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabforge.llm.text import add_columns, bounded_sample, fold, letter_words
+from tabforge.llm.text import add_columns, bounded_sample, fold, letter_words, texts_by_label
 
 #: Longest first: a word backs off from one length to the next.
 NGRAM_LENGTHS = (4, 3, 2, 1)
@@ -113,13 +113,13 @@ def fit(docs: DataFrame, *, text: str = "text", lang: str = "lang", key: str = "
                           "key", sample_docs)
 
     def count(batches):
-        for batch in batches:
-            for label, own in batch.groupby("lang"):
-                codes, words, _ = letter_words(own["text"].tolist())
-                n = np.bincount(codes, minlength=len(words))
-                yield pd.DataFrame({"lang": label, "word": words, "n": n})[n > 0]
+        for label, texts in texts_by_label(batches):
+            codes, words, _ = letter_words(texts)
+            n = np.bincount(codes, minlength=len(words))
+            rows = [{"lang": label, "word": words[i], "n": int(n[i])} for i in np.flatnonzero(n)]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema({"lang": pa.string(), "word": pa.string(), "n": pa.int64()}))
 
-    counted = (rows.select("lang", "text").mapInPandas(count, "lang string, word string, n long")
+    counted = (rows.select("lang", "text").mapInArrow(count, "lang string, word string, n long")
                .groupBy("lang", "word").agg(F.sum("n").alias("n")).where("n > 1").toPandas())
     languages = sorted(counted["lang"].unique())
     counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))

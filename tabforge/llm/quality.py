@@ -8,17 +8,16 @@ short for a stable histogram are not judged by it.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabforge.llm.text import add_columns, bounded_sample
+from tabforge.llm.text import add_columns, bounded_sample, texts_by_label
 
 SPACES = b" \t\n\x0b\f\r"
 SYMBOLS = b"#*$%&|<>"
@@ -116,30 +115,30 @@ def learn_references(docs: DataFrame, *, text: str = "text", lang: str = "lang",
     rows = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text"))
 
-    def count(batches: Iterable[pd.DataFrame]):
+    def count(batches):
         seen: dict[str, Counter] = {}
-        for batch in batches:
-            for label, body in zip(batch["lang"], batch["text"]):
-                seen.setdefault(label, Counter()).update(body.encode().split())
-        yield pd.DataFrame([(a, w, n) for a, c in seen.items() for w, n in c.most_common(20 * common_words)],
-                           columns=["lang", "word", "n"])
+        for label, texts in texts_by_label(batches):
+            for own in texts:
+                seen.setdefault(label, Counter()).update(own.encode().split())
+        found = [{"lang": a, "word": w, "n": n} for a, c in seen.items() for w, n in c.most_common(20 * common_words)]
+        yield pa.RecordBatch.from_pylist(found, pa.schema({"lang": pa.string(), "word": pa.binary(), "n": pa.int64()}))
 
-    top = (bounded_sample(rows, "key", choose_from).select("lang", "text").mapInPandas(count, "lang string, word binary, n long")
+    top = (bounded_sample(rows, "key", choose_from).select("lang", "text").mapInArrow(count, "lang string, word binary, n long")
            .groupBy("lang", "word").agg(F.sum("n").alias("n")).toPandas())
     chosen = {label: [bytes(w) for _, w in sorted(zip(-own["n"], own["word"]))[:common_words]]
               for label, own in top.groupby("lang")}
 
-    def total(batches: Iterable[pd.DataFrame]):
+    def total(batches):
         sums: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for label, own in batch.groupby("lang"):
-                texts = [t.encode() for t in own["text"]]
-                words = hashed([t.split() for t in texts])
-                new = np.r_[class_histograms(texts).sum(0), word_histograms(*words, chosen.get(label, [])).sum(0)]
-                sums[label] = sums.get(label, 0) + new
-        yield pd.DataFrame([(a, i, n) for a, x in sums.items() for i, n in enumerate(x)], columns=["lang", "place", "n"])
-
-    sums = (rows.select("lang", "text").mapInPandas(total, "lang string, place int, n double")
+        for label, texts in texts_by_label(batches):
+            raw = [t.encode() for t in texts]
+            words = hashed([r.split() for r in raw])
+            new = np.r_[class_histograms(raw).sum(0), word_histograms(*words, chosen.get(label, [])).sum(0)]
+            sums[label] = sums.get(label, 0) + new
+        found = [{"lang": a, "place": i, "n": float(n)} for a, x in sums.items() for i, n in enumerate(x)]
+        yield pa.RecordBatch.from_pylist(found, pa.schema({"lang": pa.string(), "place": pa.int32(), "n": pa.float64()}))
+
+    sums = (rows.select("lang", "text").mapInArrow(total, "lang string, place int, n double")
             .groupBy("lang", "place").agg(F.sum("n").alias("n")).toPandas())
     out = {}
     for label, own in sums.groupby("lang"):

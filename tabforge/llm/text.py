@@ -61,6 +61,8 @@ def add_columns(docs: DataFrame, start: Callable[[], Callable[[list], list]], ne
 def _arrow_type(kind: T.DataType) -> pa.DataType:
     if isinstance(kind, T.ArrayType):
         return pa.list_(_arrow_type(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return pa.struct([(f.name, _arrow_type(f.dataType)) for f in kind.fields])
     return {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(),
             "boolean": pa.bool_(), "binary": pa.binary()}[kind.simpleString()]
 
@@ -86,6 +88,14 @@ def lower_ascii(col: Column) -> Column:
         F.translate(col, upper, upper.lower()))
 
 
+def texts_by_label(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
+    """Texts of each label in turn, from batches of a ``lang`` and a ``text`` column."""
+    for batch in slices(batches, "text"):
+        labels, texts = batch.column("lang").to_pylist(), batch.column("text").to_pylist()
+        for label in dict.fromkeys(labels):
+            yield label, [t for own, t in zip(labels, texts) if own == label]
+
+
 def number_words(texts: list[bytes], inside: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Words of UTF-8 texts: longest runs of bytes that are ``inside`` (a flag per byte value).
 
