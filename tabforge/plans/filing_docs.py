@@ -149,25 +149,34 @@ def document_schema() -> T.StructType:
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
                "ignoreSurroundingSpaces": "false", "rowTag": "Return"}
 
-# Name of the document's root element, after an optional declaration and comments.
-ROOT_NAME = r"\A\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--(?s:.*?)-->\s*)*<([A-Za-z_][\w.\-]*)"
+# Comments, processing instructions and space, as they may stand around the root element.
+ASIDE = r"(?:<!--(?s:.*?)-->|<\?(?s:.*?)\?>|\s)"
+# What may precede the root element: a byte-order mark, asides and a document type.
+PROLOG = r"\A\x{FEFF}?" + ASIDE + r"*+(?:<!DOCTYPE(?:[^\[>]|\[[^\]]*\])*>" + ASIDE + "*+)?"
+ROOT_NAME = r"\A<([A-Za-z_][\w.\-]*)"
+ONLY_ASIDES = r"\A" + ASIDE + r"*+\z"
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
     """One row per member with ``reason`` (null when usable) and the parsed
     document ``d``.  Reasons, first failing: not_top_level_xml, malformed_xml,
     no_return."""
-    parsed = F.from_xml(F.col("xml"), document_schema(), XML_OPTIONS)
+    body = F.regexp_replace("xml", PROLOG, "")
+    parsed = F.from_xml(body, document_schema(), XML_OPTIONS)
     top = top_level_xml("member")
-    root = F.regexp_extract(F.col("xml"), ROOT_NAME, 1)
+    root = F.regexp_extract(body, ROOT_NAME, 1)
+    # The parser stops at the end of the root element; only asides may follow it.
+    after = F.try_element_at(F.split("xml", r"</Return\s*>", 2), F.lit(2))
+    trailing = (root == "Return") & F.coalesce(~after.rlike(ONLY_ASIDES), F.lit(False))
     # The parse sits behind a one-row generator: the optimizer would otherwise
     # inline it into every field reference and parse each document many times.
     out = docs.select("object_id", "archive", "member",
-                      F.explode(F.array(F.when(top, parsed))).alias("d"), root.alias("_root"), top.alias("_top"))
+                      F.explode(F.array(F.when(top, parsed))).alias("d"), root.alias("_root"), top.alias("_top"),
+                      trailing.alias("_trailing"))
     reason = (F.when(~F.col("_top"), F.lit("not_top_level_xml"))
-              .when(F.col("d._corrupt_record").isNotNull(), F.lit("malformed_xml"))
+              .when(F.col("d._corrupt_record").isNotNull() | F.col("_trailing"), F.lit("malformed_xml"))
               .when(F.col("_root") != "Return", F.lit("no_return")))
-    return out.withColumn("reason", reason).drop("_root", "_top")
+    return out.withColumn("reason", reason).drop("_root", "_top", "_trailing")
 
 
 def usable_documents(docs: DataFrame) -> DataFrame:
@@ -341,6 +350,15 @@ def officer_compensation(spark: SparkSession, base_dir: str) -> DataFrame:
         "object_id", "archive", "person_pos", "person", "title", *COMPENSATION_COLUMNS)
 
 
+def officer_compensation_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per supported document: its Schedule J people, and the sum of each amount (null if nobody has it)."""
+    listed = _usable(spark, base_dir).where("supported").select("object_id", "archive", F.posexplode_outer(
+        F.col(f"d.IRS990ScheduleJ.{PERSON_GROUP}")).alias("pos", "p"))
+    sums = [F.sum(to_amount(F.col(f"p.{leaf}")).cast("decimal(28,0)")).cast("decimal(38,0)").alias(f"{stem}_{side}")
+            for stem, org, rel in COMPENSATION for side, leaf in (("org", org), ("rel", rel))]
+    return listed.groupBy("object_id", "archive").agg(F.count("pos").alias("people"), *sums)
+
+
 def officer_compensation_flat(spark: SparkSession, base_dir: str) -> DataFrame:
     """People rows widened with their document's header and balance sheet.
     Everything comes from the one parse; no join is needed."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions.dates import run_stamp
-from tabforge.operators.loads import Limit, append_new, split_rejects, stamp_created, with_reasons, write_csv
+from tabforge.operators.loads import Limit, append_new, path_exists, split_rejects, stamp_created, with_reasons, write_csv
 from tabforge.operators.relational import sequential_ids
 from tabforge.sources.tables import read_table
 
@@ -98,8 +98,10 @@ def run_roll_forward(spark: SparkSession, base_dir: str, target_path: str, csv_d
     """The roll-forward job: guard, copy, CSV copy named with the run stamp,
     width check with a quarantine table, append; returns loaded/total counts."""
     rules = read_table(spark, base_dir, "risk_factors")
-    guard = next_year_guard(rules, as_of).first()
-    if guard["already_loaded"]:
+    loaded_already = next_year_guard(rules, as_of).first()["already_loaded"]
+    if path_exists(spark, target_path):
+        loaded_already |= next_year_guard(spark.read.parquet(target_path), as_of).first()["already_loaded"]
+    if loaded_already:
         return {"loaded": 0, "total": 0, "already_loaded": True}
     rows = roll_forward(rules, as_of).cache()
     stamp = run_stamp(now or dt.datetime.now())
@@ -112,8 +114,22 @@ def run_roll_forward(spark: SparkSession, base_dir: str, target_path: str, csv_d
     return {"loaded": loaded, "total": total, "already_loaded": False}
 
 
+def year_summary(rules: DataFrame) -> DataFrame:
+    """Per fiscal year: rows, id range, missing dates and rows too wide for the target."""
+    wide = with_reasons(rules, TARGET_LIMITS)
+    return wide.groupBy("MONITORING_FISCAL_YEAR").agg(
+        F.count(F.lit(1)).alias("row_count"), F.min("RISK_FACTOR_ID").alias("min_id"), F.max("RISK_FACTOR_ID").alias("max_id"),
+        F.count_if(F.col("CREATION_DT").isNull()).alias("null_creation_dt"),
+        F.count_if(F.col("MOD_DT").isNull()).alias("null_mod_dt"), F.count_if(~F.col("accepted")).alias("too_wide"))
+
+
 # Queries over a folder of input tables --------------------------------------
 
+def risk_factor_year_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return year_summary(read_table(spark, base_dir, "risk_factors"))
+
+
+
 def risk_factor_next_year_guard(spark: SparkSession, base_dir: str,
                                 as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return next_year_guard(read_table(spark, base_dir, "risk_factors"), as_of)
@@ -172,3 +188,12 @@ SELECT RISK_FACTOR_ID, MONITORING_FISCAL_YEAR, RISK_FACTOR_NM,
        THRESH_AWARD_VAL, CRITERIA_COMMENTS_VAL
 FROM risk_factors
 """
+
+RISK_FACTOR_YEAR_SUMMARY_SQL = """
+SELECT MONITORING_FISCAL_YEAR, count(*) AS row_count, min(RISK_FACTOR_ID) AS min_id, max(RISK_FACTOR_ID) AS max_id,
+       count(*) FILTER (CREATION_DT IS NULL) AS null_creation_dt, count(*) FILTER (MOD_DT IS NULL) AS null_mod_dt,
+       count(*) FILTER (length(RISK_FACTOR_NM) > 30 OR coalesce(strlen(CRITERIA_COMMENTS_VAL), 0) > 4000
+                        OR (THRESH_AWARD_VAL IS NOT NULL
+                            AND (NOT isfinite(THRESH_AWARD_VAL) OR abs(round(THRESH_AWARD_VAL, 2)) >= 1e10))) AS too_wide
+FROM risk_factors GROUP BY MONITORING_FISCAL_YEAR
+"""

@@ -171,3 +171,30 @@ def test_section_failures_and_assembly_laws(spark, sf001):
     assert not (rejected & kept)
     assert kept | rejected == headers
     assert len(assembled.columns) == 40
+
+
+def test_what_may_stand_around_the_root(spark):
+    # Made-up documents for the test.
+    doc = '<Return returnVersion="2020v1.0"><IRS990/></Return>'
+    cases = {doc: None, "\ufeff" + doc: None, '<?xml version="1.0"?><?style x?><!DOCTYPE Return>\n' + doc: None,
+             doc + "<!-- end -->\n": None, doc + "more": "malformed_xml", doc + doc: "malformed_xml",
+             doc[:-5]: "malformed_xml", "<!-- x --><Other/>": "no_return"}
+    rows = [(str(i), "a.zip", f"{i}_public.xml", xml) for i, xml in enumerate(cases)]
+    docs = spark.createDataFrame(rows, "object_id string, archive string, member string, xml string")
+    got = {int(r.object_id): r.reason for r in fd.parse_documents(docs).select("object_id", "reason").collect()}
+    assert got == dict(enumerate(cases.values()))
+
+
+def test_compensation_totals_reconcile_with_people(spark, sf001):
+    from collections import defaultdict
+    people = defaultdict(list)
+    for r in fd.officer_compensation(spark, sf001).collect():
+        people[r.object_id, r.archive].append(r)
+    totals = fd.officer_compensation_totals(spark, sf001).collect()
+    assert len(totals) == fd.filing_headers(spark, sf001).where("supported").count()
+    assert any(r.people == 0 for r in totals) and sum(r.people for r in totals) == sum(map(len, people.values()))
+    for r in totals:
+        own = people[r.object_id, r.archive]
+        for c in fd.COMPENSATION_COLUMNS:
+            amounts = [p[c] for p in own if p[c] is not None]
+            assert r[c] == (sum(amounts) if amounts else None)

@@ -60,3 +60,9 @@ def test_roll_forward_job_runs_once(spark, sf001):
     assert spark.read.option("header", True).csv(f"{out}/csv/risk_factors_06_30_2025_14_05").count() == expected
     again = rf.run_roll_forward(spark, sf001, f"{out}/target", f"{out}/csv", f"{out}/quarantine")
     assert again["loaded"] == 0
+
+
+def test_year_summary(spark, sf001, odd):
+    from tests.oracle import assert_same
+    for base in (sf001, odd):
+        assert_same(rf.risk_factor_year_summary(spark, base), base, rf.RISK_FACTOR_YEAR_SUMMARY_SQL)
