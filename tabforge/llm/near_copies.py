@@ -7,6 +7,8 @@
    the longest common prefix are compared first.  Each text names its most
    similar neighbours.
 3. Named pairs are compared on their full sets, and links joined to components.
+4. Where a region held more neighbours than were named, its texts of different
+   components are compared too, block by block, so that no link is left out.
 
 All tables between steps are written to the shared folder.
 """
@@ -25,7 +27,7 @@ from tabforge.session import scratch_path
 
 TREES, DEPTH = 12, 4  # orders of the forest, and values that neighbours share at least
 VALUES = TREES * DEPTH
-#: Neighbours that a text names in each tree, of all within a region of up to REGION texts.
+#: Neighbours that a text names at first in each tree, and texts that are compared at a time.
 NAMED, REGION = 6, 1024
 #: Estimates fall short of the true similarity by less than this (three standard errors).
 SLACK = 0.16
@@ -94,50 +96,110 @@ def _orders(batches):
                 names=["tree", "prefix", "rest", "key"])
 
 
-def _named(keys: np.ndarray, rest: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's most similar others of one region, by the share of equal values."""
-    pairs = []
+def _share(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Share of equal values, for each row of ``a`` and each of ``b``."""
+    return (a[:, None] == b[None]).mean(2)
+
+
+def _signatures(forms) -> np.ndarray:
+    return np.frombuffer(b"".join(forms), np.uint8).reshape(-1, VALUES)
+
+
+def _named(keys: np.ndarray, rest: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Each text's most similar others of one region, and whether there were more than it names."""
+    pairs, more = [], False
     for at in range(0, len(keys), 128):
-        share = (rest[at:at + 128, None] == rest[None]).mean(2)
+        share = _share(rest[at:at + 128], rest)
         own = np.arange(len(share))
         share[own, at + own] = -1
+        more = more or bool(((share >= least).sum(1) > NAMED).any())
         near = np.argsort(-share, axis=1, kind="stable")[:, :NAMED]
         row, column = np.nonzero(np.take_along_axis(share, near, 1) >= least)
         pairs.append((keys[at + row], keys[near[row, column]]))
     a, b = (np.concatenate(x) for x in zip(*pairs))
-    return np.minimum(a, b), np.maximum(a, b)
-
+    return np.minimum(a, b), np.maximum(a, b), more
 
-def _neighbours(least: float):
-    """Pairs from rows in the order of their tree.  A region that fills a block of REGION rows is cut
-    where its longer prefixes change least, with half a block of overlap."""
 
-    def run(batches):
-        rows: list[tuple] = []
+FOUND = "a long, b long, tree int, prefix binary"
 
-        def pairs(own):
-            if len(own) > 1:
-                keys = np.array([r[3] for r in own], np.int64)
-                yield _named(keys, np.frombuffer(b"".join(r[2] for r in own), np.uint8).reshape(-1, VALUES), least)
 
-        def out(found):
-            for a, b in found:
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+def _neighbours(least: float):
+    """Pairs (a, b) from rows in the order of their tree, and the tree and prefix of each region that
+    is not compared in full: it names too few, outgrows a block of REGION rows, or lies at the edge
+    of a partition and may go on in the next."""
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+
+    def out(own, unfinished):
+        columns = []
+        if len(own) > 1:
+            a, b, more = _named(np.array([r[3] for r in own], np.int64), _signatures(r[2] for r in own), least)
+            unfinished = unfinished or more
+            if len(a):
+                columns.append([a, b, [None] * len(a), [None] * len(a)])
+        if unfinished:
+            columns.append([[None], [None], [own[0][0]], [own[0][1]]])
+        for c in columns:
+            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(c, types)], names=["a", "b", "tree", "prefix"])
 
+    def run(batches):
+        rows, unfinished = [], True
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in ("tree", "prefix", "rest", "key"))):
                 if rows and rows[-1][:2] != row[:2]:
-                    yield from out(pairs(rows))
-                    rows = []
+                    yield from out(rows, unfinished)
+                    rows, unfinished = [], False
                 elif len(rows) == REGION:
-                    yield from out(pairs(rows))
-                    rows = rows[REGION // 2:]
+                    yield from out(rows, True)
+                    rows, unfinished = rows[REGION // 2:], True
                 rows.append(row)
-        yield from out(pairs(rows))
+        if rows:
+            yield from out(rows, True)
+
+    return run
+
+
+def _across(least: float):
+    """Pairs of similar texts of different components, from one block of a region's texts."""
+
+    def run(block: pa.Table) -> pa.Table:
+        asks = block.column("asks").to_numpy()
+        keys, component = block.column("key").to_numpy(), block.column("component").to_numpy()
+        rest = _signatures(block.column("rest").to_pylist())
+        ask, other, pairs = np.flatnonzero(asks), np.flatnonzero(~asks), [np.zeros((2, 0), np.int64)]
+        for at in range(0, len(ask), 128):
+            own = ask[at:at + 128]
+            row, column = np.nonzero((_share(rest[own], rest[other]) >= least) & (component[own][:, None] != component[other]))
+            pairs.append(np.sort([keys[own[row]], keys[other[column]]], axis=0))
+        a, b = np.concatenate(pairs, axis=1)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return run
 
 
+def pairs_across(rows: DataFrame, joined: DataFrame, least: float) -> DataFrame:
+    """Pairs of texts in the same region whose signatures agree, but whose components differ.
+
+    ``rows`` are whole regions.  The texts outside a region's largest component
+    ask all of the region, both in blocks of about REGION texts; so a region
+    that is one component costs nothing.
+    """
+    region = ["tree", "prefix"]
+    rows = rows.join(joined, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    sizes = (rows.groupBy(*region, "component").agg(F.count("*").alias("n"))
+             .groupBy(*region).agg(F.sum("n").alias("total"), F.max(F.struct("n", "component")).alias("main"))
+             .where("total > main.n")
+             .select(*region, F.col("main.component").alias("main"), F.ceil(F.col("total") / REGION).alias("blocks"),
+                     F.ceil((F.col("total") - F.col("main.n")) / REGION).alias("ask_blocks")))
+    rows = rows.join(sizes, region)
+    block = lambda n: F.pmod(F.xxhash64("key"), n)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    columns = [*region, "key", "rest", "component"]
+    asked = rows.select(*columns, F.lit(False).alias("asks"), block("blocks").alias("i"), every("ask_blocks").alias("j"))
+    asking = rows.where("component != main").select(*columns, F.lit(True).alias("asks"), every("blocks").alias("i"),
+                                                    block("ask_blocks").alias("j"))
+    return asked.union(asking).groupBy(*region, "i", "j").applyInArrow(_across(least), "a long, b long").distinct()
+
+
 def _confirmed(percent: int):
     def run(batches):
         for batch in batches:
@@ -190,13 +252,17 @@ def group_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", wo
         return spark.read.parquet(f"{path}/{name}")
 
     own = stored(sketches(docs, key=key, text=text, words=words), "sketches")
-    same = ["fingerprint", "n_shingles"]
-    distinct = own.where("n_shingles > 0").groupBy(*same).agg(F.min("key").alias("key"), F.first("signature").alias("signature"))
+    same, least = ["fingerprint", "n_shingles"], percent / 100 - SLACK
+    distinct = stored(own.where("n_shingles > 0").groupBy(*same)
+                      .agg(F.min("key").alias("key"), F.first("signature").alias("signature")), "distinct")
     order = ["tree", "prefix", "rest", "key"]
-    rows = distinct.select("key", "signature").mapInArrow(_orders, f"tree int, prefix binary, rest binary, key long")
-    pairs = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order)
-                   .mapInArrow(_neighbours(percent / 100 - SLACK), "a long, b long").distinct(), "pairs")
-    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "named")
+    rows = distinct.select("key", "signature").mapInArrow(_orders, "tree int, prefix binary, rest binary, key long")
+    found = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order)
+                   .mapInArrow(_neighbours(least), FOUND).distinct(), "found")
+    pairs = found.where("a is not null").select("a", "b")
+    regions = found.where("a is null").select("tree", "prefix")
+    unfinished = stored(rows.join(regions, ["tree", "prefix"]), "unfinished")
+    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).union(unfinished.select("key")).distinct(), "named")
 
     def sets(texts):
         codes, size = shingle_sets(texts, words)
@@ -205,9 +271,14 @@ def group_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", wo
 
     wanted = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(named, "key", "left_semi")
     full = stored(add_columns(wanted, lambda: sets, T.StructType([T.StructField("set", T.BinaryType())]), keep=["key"]), "sets")
-    links = (pairs.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
-             .mapInArrow(_confirmed(percent), "a long, b long"))
-    joined = components(links)
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
+                .mapInArrow(_confirmed(percent), "a long, b long"))
+
+    joined = stored(components(confirmed(pairs)), "joined")
+    more = pairs_across(unfinished, joined, least).join(pairs, ["a", "b"], "left_anti")
+    joined = components(joined.toDF("a", "b").union(confirmed(more)))
     groups = distinct.select(*same, "key").join(joined, "key", "left").select(*same, F.coalesce("component", "key").alias("component"))
     empty = own.where("n_shingles = 0").select("key", "n_shingles", F.col("key").alias("component"))
     found = own.where("n_shingles > 0").join(groups, same).select("key", "n_shingles", "component").union(empty)

@@ -51,6 +51,20 @@ def test_odd_rows(spark):
     assert near_copies.group_copies(docs.limit(0)).count() == 0
 
 
+def test_crowded_region(spark):
+    """More similar texts than are compared at a time, most of them just below the limit."""
+    rng = random.Random(5)
+    base, edits = [f"w{i}" for i in range(60)], []
+    for _ in range(near_copies.REGION + 100):
+        words = list(base)
+        for at in rng.sample(range(60), rng.choice((1, 2, 2, 3))):
+            words[at] = f"edit{rng.randrange(3)}"
+        edits.append(" ".join(words))
+    docs = list(enumerate(edits))
+    got = near_copies.group_copies(spark.createDataFrame(docs, "doc_id long, text string"), words=3, percent=85)
+    assert groups(got.collect()) == plain(docs, 3, 85)
+
+
 def test_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 400), (7, 7)], "a long, b long")
     got = {r.key: r.component for r in near_copies.components(links).collect()}
