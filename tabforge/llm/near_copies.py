@@ -7,8 +7,8 @@
    the longest common prefix are compared first.  Each text names its most
    similar neighbours.
 3. Named pairs are compared on their full sets, and links joined to components.
-4. Where a region held more neighbours than were named, its texts of different
-   components are compared too, block by block, so that no link is left out.
+4. Where a region held more neighbours than were named, the full sets of its texts
+   of different components are compared, block by block, so that no link is left out.
 
 All tables between steps are written to the shared folder.
 """
@@ -29,6 +29,8 @@ TREES, DEPTH = 12, 4  # orders of the forest, and values that neighbours share a
 VALUES = TREES * DEPTH
 #: Neighbours that a text names at first in each tree, and texts that are compared at a time.
 NAMED, REGION = 6, 1024
+#: Shingles in a block of whole sets.
+BLOCK = 500_000
 #: Estimates fall short of the true similarity by less than this (three standard errors).
 SLACK = 0.16
 FACTORS = np.random.default_rng(11).integers(1, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -96,20 +98,11 @@ def _orders(batches):
                 names=["tree", "prefix", "rest", "key"])
 
 
-def _share(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Share of equal values, for each row of ``a`` and each of ``b``."""
-    return (a[:, None] == b[None]).mean(2)
-
-
-def _signatures(forms) -> np.ndarray:
-    return np.frombuffer(b"".join(forms), np.uint8).reshape(-1, VALUES)
-
-
 def _named(keys: np.ndarray, rest: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, bool]:
     """Each text's most similar others of one region, and whether there were more than it names."""
     pairs, more = [], False
     for at in range(0, len(keys), 128):
-        share = _share(rest[at:at + 128], rest)
+        share = (rest[at:at + 128, None] == rest[None]).mean(2)
         own = np.arange(len(share))
         share[own, at + own] = -1
         more = more or bool(((share >= least).sum(1) > NAMED).any())
@@ -132,7 +125,8 @@ def _neighbours(least: float):
     def out(own, unfinished):
         columns = []
         if len(own) > 1:
-            a, b, more = _named(np.array([r[3] for r in own], np.int64), _signatures(r[2] for r in own), least)
+            rest = np.frombuffer(b"".join(r[2] for r in own), np.uint8).reshape(-1, VALUES)
+            a, b, more = _named(np.array([r[3] for r in own], np.int64), rest, least)
             unfinished = unfinished or more
             if len(a):
                 columns.append([a, b, [None] * len(a), [None] * len(a)])
@@ -158,46 +152,59 @@ def _neighbours(least: float):
     return run
 
 
-def _across(least: float):
-    """Pairs of similar texts of different components, from one block of a region's texts."""
+def _across(percent: int):
+    """Links between different components in one block of a region.  Each text that asks is linked
+    to one text of each component, which joins them as well as all links would."""
 
     def run(block: pa.Table) -> pa.Table:
-        asks = block.column("asks").to_numpy()
+        block = block.sort_by("asks")
+        others = block.num_rows - sum(block.column("asks").to_pylist())
         keys, component = block.column("key").to_numpy(), block.column("component").to_numpy()
-        rest = _signatures(block.column("rest").to_pylist())
-        ask, other, pairs = np.flatnonzero(asks), np.flatnonzero(~asks), [np.zeros((2, 0), np.int64)]
-        for at in range(0, len(ask), 128):
-            own = ask[at:at + 128]
-            row, column = np.nonzero((_share(rest[own], rest[other]) >= least) & (component[own][:, None] != component[other]))
-            pairs.append(np.sort([keys[own[row]], keys[other[column]]], axis=0))
+        sets = [np.frombuffer(x, np.uint64) for x in block.column("set").to_pylist()]
+        size = np.array([len(x) for x in sets])
+        start = np.cumsum(size) - size
+        code = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        own, pairs = np.zeros(len(code), bool), [np.zeros((2, 0), np.int64)]
+        for ask in range(others, len(keys)) if others else ():
+            shingles = code[start[ask]:start[ask] + size[ask]]
+            own[shingles] = True
+            both = np.add.reduceat(own[code[:size[:others].sum()]], start[:others], dtype=np.int64)
+            own[shingles] = False
+            linked = 100 * both >= percent * (size[ask] + size[:others] - both)
+            linked = np.flatnonzero(linked & (component[:others] != component[ask]))
+            linked = linked[np.unique(component[linked], return_index=True)[1]]
+            pairs.append(np.stack([np.full(len(linked), keys[ask]), keys[linked]]))
         a, b = np.concatenate(pairs, axis=1)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return run
 
 
-def pairs_across(rows: DataFrame, joined: DataFrame, least: float) -> DataFrame:
-    """Pairs of texts in the same region whose signatures agree, but whose components differ.
+def links_across(rows: DataFrame, joined: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between texts of the same region whose components differ.
 
-    ``rows`` are whole regions.  The texts outside a region's largest component
-    ask all of the region, both in blocks of about REGION texts; so a region
-    that is one component costs nothing.
+    ``rows`` are whole regions: tree, prefix, key and n_shingles.  The texts
+    outside a region's largest component ask all of the region, both in blocks
+    of about BLOCK shingles; so a region that is one component costs nothing.
     """
     region = ["tree", "prefix"]
     rows = rows.join(joined, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    sizes = (rows.groupBy(*region, "component").agg(F.count("*").alias("n"))
+    sizes = (rows.groupBy(*region, "component").agg(F.sum("n_shingles").alias("n"))
              .groupBy(*region).agg(F.sum("n").alias("total"), F.max(F.struct("n", "component")).alias("main"))
              .where("total > main.n")
-             .select(*region, F.col("main.component").alias("main"), F.ceil(F.col("total") / REGION).alias("blocks"),
-                     F.ceil((F.col("total") - F.col("main.n")) / REGION).alias("ask_blocks")))
-    rows = rows.join(sizes, region)
-    block = lambda n: F.pmod(F.xxhash64("key"), n)
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    columns = [*region, "key", "rest", "component"]
-    asked = rows.select(*columns, F.lit(False).alias("asks"), block("blocks").alias("i"), every("ask_blocks").alias("j"))
-    asking = rows.where("component != main").select(*columns, F.lit(True).alias("asks"), every("blocks").alias("i"),
-                                                    block("ask_blocks").alias("j"))
-    return asked.union(asking).groupBy(*region, "i", "j").applyInArrow(_across(least), "a long, b long").distinct()
+             .select(*region, F.col("main.component").alias("main"), F.ceil(F.col("total") / BLOCK).alias("blocks"),
+                     F.ceil((F.col("total") - F.col("main.n")) / BLOCK).alias("ask_blocks")))
+
+    def places(asks: bool, own: str, every: str):
+        """The row's own block on its side, against every block of the other side."""
+        block = F.pmod(F.xxhash64("key"), own)
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(every) - 1), lambda other: F.struct(
+            F.lit(asks).alias("asks"), (other if asks else block).alias("i"), (block if asks else other).alias("j")))
+
+    asked, asking = places(False, "blocks", "ask_blocks"), places(True, "ask_blocks", "blocks")
+    place = F.when(F.col("component") == F.col("main"), asked).otherwise(F.concat(asked, asking))
+    return (rows.join(sizes, region).join(sets, "key").select(*region, "key", "component", "set", F.inline(place))
+            .groupBy(*region, "i", "j").applyInArrow(_across(percent), "a long, b long").distinct())
 
 
 def _confirmed(percent: int):
@@ -261,7 +268,8 @@ def group_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", wo
                    .mapInArrow(_neighbours(least), FOUND).distinct(), "found")
     pairs = found.where("a is not null").select("a", "b")
     regions = found.where("a is null").select("tree", "prefix")
-    unfinished = stored(rows.join(regions, ["tree", "prefix"]), "unfinished")
+    unfinished = stored(rows.join(regions, ["tree", "prefix"]).select("tree", "prefix", "key")
+                        .join(distinct.select("key", "n_shingles"), "key"), "unfinished")
     named = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).union(unfinished.select("key")).distinct(), "named")
 
     def sets(texts):
@@ -272,13 +280,10 @@ def group_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", wo
     wanted = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(named, "key", "left_semi")
     full = stored(add_columns(wanted, lambda: sets, T.StructType([T.StructField("set", T.BinaryType())]), keep=["key"]), "sets")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
-                .mapInArrow(_confirmed(percent), "a long, b long"))
-
-    joined = stored(components(confirmed(pairs)), "joined")
-    more = pairs_across(unfinished, joined, least).join(pairs, ["a", "b"], "left_anti")
-    joined = components(joined.toDF("a", "b").union(confirmed(more)))
+    links = (pairs.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
+             .mapInArrow(_confirmed(percent), "a long, b long"))
+    joined = stored(components(links), "joined")
+    joined = components(joined.toDF("a", "b").union(links_across(unfinished, joined, full, percent)))
     groups = distinct.select(*same, "key").join(joined, "key", "left").select(*same, F.coalesce("component", "key").alias("component"))
     empty = own.where("n_shingles = 0").select("key", "n_shingles", F.col("key").alias("component"))
     found = own.where("n_shingles > 0").join(groups, same).select("key", "n_shingles", "component").union(empty)
