@@ -8,8 +8,8 @@ networks here need ReLU layers, dropout, mini-batches and adaptive optimisers
 2. each partition runs mini-batch steps over its own rows, for every model
    whose rows it holds (models differ by fold or by setting, so many
    cross-validation fits share one pass over the data);
-3. each partition emits, per model, its row count and its weights times that
-   count as one array; the arrays are summed element-wise in two levels
+3. each partition emits, per model, its row count and its weights and optimiser
+   moments times that count as one array; the arrays are summed element-wise in two levels
    (buckets of partitions, then models), so no task merges more than a
    bounded number of vectors and only one weight vector per model reaches the
    driver, never rows (parameter averaging).
@@ -124,15 +124,15 @@ def gradient(w: np.ndarray, spec: NetSpec, x: np.ndarray, y: np.ndarray, rng) ->
     return np.concatenate(flat)
 
 
-def local_epoch(w: np.ndarray, spec: NetSpec, x: np.ndarray, y: np.ndarray, seed: int) -> np.ndarray:
-    """One pass of shuffled mini-batches over local rows."""
+def local_epoch(state: np.ndarray, spec: NetSpec, x: np.ndarray, y: np.ndarray, seed: int, epoch: int = 0) -> np.ndarray:
+    """One pass of shuffled mini-batches over local rows.  ``state`` holds the
+    weights and the optimiser's two moments, which go on from epoch to epoch."""
     rng = np.random.default_rng(seed)
-    w = w.copy()
-    m = np.zeros_like(w)
-    v = np.zeros_like(w)
+    w, m, v = (part.copy() for part in np.split(state, 3))
     lr = spec.learning_rate
     order = rng.permutation(len(x))
-    for t, start in enumerate(range(0, len(x), spec.batch_size), start=1):
+    steps = range(0, len(x), spec.batch_size)
+    for t, start in enumerate(steps, start=1 + epoch * len(steps)):
         idx = order[start:start + spec.batch_size]
         g = gradient(w, spec, x[idx], y[idx], rng)
         if spec.weight_decay:
@@ -146,7 +146,7 @@ def local_epoch(w: np.ndarray, spec: NetSpec, x: np.ndarray, y: np.ndarray, seed
             w -= lr * g / (np.sqrt(v) + 1e-7)
         else:
             w -= lr * g
-    return w
+    return np.concatenate([w, m, v])
 
 
 AVG_SCHEMA = T.StructType([
@@ -209,7 +209,8 @@ class MultiNetTrainer:
         data = staged.repartition(n_parts).cache()
         data.count()
         staged.unpersist()
-        self.weights = {i: init_weights(self.models[i][0]) for i in ids}
+        states = {i: np.concatenate([w, np.zeros(2 * len(w))])
+                  for i, w in ((i, init_weights(self.models[i][0])) for i in ids)}
         self.history = {i: [] for i in with_val}
         best = {i: (float("inf"), None) for i in with_val}
         specs = {i: self.models[i][0] for i in ids}
@@ -217,7 +218,7 @@ class MultiNetTrainer:
         for epoch in range(epochs + (1 if with_val else 0)):
             active = [i for i in ids if epoch < specs[i].epochs]
             scoring = [i for i in with_val if epoch <= specs[i].epochs]
-            bc = spark.sparkContext.broadcast({i: self.weights[i] for i in set(active) | set(scoring)})
+            bc = spark.sparkContext.broadcast({i: states[i] for i in set(active) | set(scoring)})
 
             def train(batches, active=active, scoring=scoring, bc=bc, epoch=epoch):
                 from pyspark import TaskContext
@@ -235,13 +236,13 @@ class MultiNetTrainer:
                         sel = pdf[f"_v{i}"].to_numpy(dtype=bool)
                         loss_n = int(sel.sum())
                         if loss_n:
-                            loss_sum = mean_loss(bc.value[i], specs[i], x_all[sel], y_all[sel]) * loss_n
+                            loss_sum = mean_loss(np.split(bc.value[i], 3)[0], specs[i], x_all[sel], y_all[sel]) * loss_n
                     if i in active:
                         sel = pdf[f"_m{i}"].to_numpy(dtype=bool)
                         n = int(sel.sum())
                         if n:
                             w = local_epoch(bc.value[i], specs[i], x_all[sel], y_all[sel],
-                                            seed=specs[i].seed * 1_000_003 + epoch * 7919 + pid)
+                                            seed=specs[i].seed * 1_000_003 + epoch * 7919 + pid, epoch=epoch)
                             wsum = (w * n).tolist()
                     if n or loss_n:
                         out.append((i, pid % TREE_FANOUT, n, wsum, loss_sum, loss_n))
@@ -261,10 +262,11 @@ class MultiNetTrainer:
                     loss = row["loss_sum"] / row["loss_n"]
                     self.history[i].append(loss)
                     if loss < best[i][0]:
-                        best[i] = (loss, np.array(self.weights[i]))
+                        best[i] = (loss, np.split(states[i], 3)[0])
                 if i in active and row["n"] and row["wsum"]:
-                    self.weights[i] = np.asarray(row["wsum"], dtype=float) / row["n"]
+                    states[i] = np.asarray(row["wsum"], dtype=float) / row["n"]
             bc.unpersist()
+        self.weights = {i: np.split(state, 3)[0] for i, state in states.items()}
         for i in with_val:
             if best[i][1] is not None:
                 self.weights[i] = best[i][1]

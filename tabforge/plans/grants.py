@@ -11,6 +11,8 @@ literals in one projection; the answers never leave the cluster.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml.classification import GBTClassifier, OneVsRest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +41,9 @@ def answers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def question_weights(priorities: DataFrame, questions=QUESTIONS) -> dict[str, float]:
-    """Weight per question from the priorities table (one row per question:
-    a bounded lookup table)."""
-    rows = priorities.select("FIELDS", "PRIORITY").collect()
+    """Weight per question from the priorities table; only the rows of the
+    given questions reach the driver."""
+    rows = priorities.where(F.col("FIELDS").isin(list(questions))).select("FIELDS", "PRIORITY").collect()
     found = {r["FIELDS"]: float(LEVEL_CODES[r["PRIORITY"]]) if r["PRIORITY"] in LEVEL_CODES else DEFAULT_WEIGHT
              for r in rows}
     return {q: found.get(q, DEFAULT_WEIGHT) for q in questions}
@@ -79,11 +81,14 @@ def _net(spark, base_dir, output: str, seed: int = 1):
     width = (train.agg(F.max("label")).first()[0] or 0) + 1 if output == "softmax" else 1
     spec = NetSpec(layers=(len(qs), 128, 64, width), output=output, dropout=0.2, optimizer="adam",
                    epochs=100, batch_size=32, learning_rate=0.001, seed=seed)
-    # A seeded fifth of the training grants is held out as validation data;
-    # the epoch with the lowest validation loss is kept.
+    rows = train.select("GrntId", "features", "label")
+    # A trial fit without a seeded fifth of the training grants finds the number
+    # of epochs with the lowest loss on them; the final fit learns from all.
     held = holdout_part("GrntId", seed, 0.2) == "holdout"
-    trainer = MultiNetTrainer({0: (spec, ~held, held)}).fit(train.select("GrntId", "features", "label"))
-    return x, trainer
+    losses = MultiNetTrainer({0: (spec, ~held, held)}).fit(rows).history[0]
+    if losses:
+        spec = replace(spec, epochs=max(1, losses.index(min(losses))))
+    return x, MultiNetTrainer({0: (spec, F.lit(True))}).fit(rows)
 
 
 # Queries ---------------------------------------------------------------------
