@@ -181,15 +181,19 @@ def parse_documents(docs: DataFrame) -> DataFrame:
 
 def usable_documents(docs: DataFrame) -> DataFrame:
     """Parsed, well-formed top-level documents with version, support and form."""
+    return with_form(parse_documents(docs).where(F.col("reason").isNull())).drop("reason")
+
+
+def with_form(parsed: DataFrame) -> DataFrame:
+    """Parsed documents with version, support and form."""
     version = F.col("d._returnVersion")
     vyear = F.regexp_extract(version, r"\A([0-9]{4})", 1).try_cast("int")
     form = (F.when(F.col("d.IRS990").isNotNull(), F.lit("990"))
             .when(F.col("d.IRS990EZ").isNotNull(), F.lit("990EZ"))
             .otherwise(F.lit("other")))
-    return (parse_documents(docs).where(F.col("reason").isNull())
-            .select("object_id", "archive", "d", version.alias("version"),
-                    F.coalesce(vyear >= FIRST_SUPPORTED_YEAR, F.lit(False)).alias("supported"),
-                    form.alias("form")))
+    return parsed.select("object_id", "archive", "reason", "d", version.alias("version"),
+                         F.coalesce(vyear >= FIRST_SUPPORTED_YEAR, F.lit(False)).alias("supported"),
+                         form.alias("form"))
 
 
 def _leaf(section: Section, field: Field) -> Column:
@@ -266,17 +270,18 @@ def with_rejection(df: DataFrame) -> DataFrame:
             .withColumn("rejected", applies & (F.size("missing_sections") > 0)))
 
 
-def assemble(usable: DataFrame) -> DataFrame:
+def assemble(usable: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """All usable documents as one row of header and section fields, with
     ``rejected`` and ``missing_sections``.  Unsupported versions keep only
-    their ids and form; form ``other`` keeps its header only."""
+    their ids and form; form ``other`` keeps its header only.  ``keep`` names
+    further columns to carry."""
     marked = with_rejection(usable)
     sup = F.col("supported")
     full_or_ez = sup & F.col("form").isin("990", "990EZ")
     section_cols = [F.when(full_or_ez, c) for s in SECTIONS for c in section_columns(s)]
     section_cols = [c.alias(f.name) for c, f in zip(section_cols, [f for s in SECTIONS for f in s.fields])]
     return marked.select("object_id", "archive", "form", *header_columns(), *section_cols,
-                         "rejected", "missing_sections")
+                         "rejected", "missing_sections", *keep)
 
 
 def assembled_rows(usable: DataFrame) -> tuple[DataFrame, DataFrame]:

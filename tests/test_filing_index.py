@@ -56,3 +56,23 @@ def test_incremental_load_equals_bulk_load(spark, sf001):
     bulk = sorted(tuple(r) for r in fl.bulk_filing_load(spark, sf001).collect())
     inc = sorted(tuple(r) for r in fl.incremental_filing_load(spark, sf001).collect())
     assert inc == bulk
+
+
+def test_backfill_counts_and_rerun(spark, sf001):
+    """Each year holds what a load of that year alone gives, and the second run adds nothing."""
+    rows = fl.filing_backfill(spark, sf001).collect()
+    index = spark.read.parquet(f"{sf001}/filing_index.parquet")
+    assert sorted(r.index_year for r in rows) == sorted(r[0] for r in index.select("INDEX_YEAR").distinct().collect())
+    for r in rows:
+        assert r.matched == r.loaded + r.missing + r.rejected
+        assert r.added_by_rerun == 0
+        if r.index_year in (2020, 2021):
+            assert r.loaded == fl.bulk_filing_load(spark, sf001, year=r.index_year).count() > 0
+
+
+def test_load_parses_each_document_once(spark, sf001):
+    """Texts of other years stay in the scan, and accepted and rejected documents share one parse."""
+    for query in (fl.bulk_filing_load, fl.filing_load_rejects):
+        plan = query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_xml(") == 1
+        assert "efile_" in plan[plan.index("from_xml("):]  # the archive filter stands below the parse
