@@ -27,6 +27,24 @@ def test_every_template_is_found_and_alignment_allows_edits(spark):
     assert licenses.find(docs.limit(0)).count() == 0
 
 
+def test_whole_texts_headers_and_spdx_lines(spark):
+    gpl, mit, bsd = (licenses.TEMPLATES[f"{n} (text)"] for n in ("GPL-2.0", "MIT", "BSD-2-Clause"))
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+              "License as published by the Free Software Foundation; either version 2 of the License, or any later version.")
+    cases = [
+        (mit, ["MIT"]), (bsd, ["BSD-2-Clause"]), (header, ["GPL-2.0"]), (mit[:160], ["MIT"]),
+        (gpl[:9000] + " page 3 of an invented book with a long line at its foot " + gpl[9000:], ["GPL-2.0"]),
+        ("// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note OR MIT)", ["GPL-2.0-only", "MIT"]),
+        ("This work is licensed under the GNU General Public License, version 2", ["GPL-2.0"]),
+        ("This work is licensed under the GNU Lesser General Public License, version 3", ["LGPL-3.0"]),
+        ("Licensed under CC BY-SA 4.0", ["CC-BY-SA-4.0"]), ("Released under the BSD License", ["BSD"]),
+        ("This work is licensed under the Common Public License, version 3", []),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    got = found(licenses.find(docs).collect())
+    assert [[m[0].split(" (")[0] for m in got[i]] for i in range(len(cases))] == [names for _, names in cases]
+
+
 def test_winnowing_keeps_one_of_every_window():
     codes = np.random.default_rng(2).integers(0, 50, 300).astype(np.uint64)
     kept = set(licenses.winnow(codes).tolist())
