@@ -7,17 +7,16 @@ short for a stable histogram are not judged by it.
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabforge.llm.text import add_columns, bounded_sample, texts_by_label
+from tabforge.llm.text import NOT_SPACE, add_columns, number_words, texts_by_label
 
 SPACES = b" \t\n\x0b\f\r"
 SYMBOLS = b"#*$%&|<>"
@@ -105,28 +104,28 @@ def repeated_words(codes: np.ndarray, size: np.ndarray) -> np.ndarray:
     return covered[ends] - covered[ends - size]
 
 
-def learn_references(docs: DataFrame, *, text: str = "text", lang: str = "lang", key: str = "doc_id",
-                     common_words: int = 40, choose_from: int = 4000) -> dict[str, LanguageReference]:
-    """Histograms of each language over all texts that name one.
-
-    Which words are common is chosen on about ``choose_from`` texts; how often
-    they and the character classes occur is counted over every text.
-    """
-    rows = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
-        F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text"))
+def common_words_of(rows: DataFrame, most: int) -> dict[str, list[bytes]]:
+    """The ``most`` frequent words of each language, counted over every text (columns lang and text)."""
 
     def count(batches):
-        seen: dict[str, Counter] = {}
         for label, texts in texts_by_label(batches):
-            for own in texts:
-                seen.setdefault(label, Counter()).update(own.encode().split())
-        found = [{"lang": a, "word": w, "n": n} for a, c in seen.items() for w, n in c.most_common(20 * common_words)]
-        yield pa.RecordBatch.from_pylist(found, pa.schema({"lang": pa.string(), "word": pa.binary(), "n": pa.int64()}))
+            codes, words, _ = number_words([t.encode() for t in texts], NOT_SPACE)
+            n = np.bincount(codes, minlength=len(words))
+            words, n = words.filter(pa.array(n > 0)), n[n > 0]
+            yield pa.RecordBatch.from_arrays([pa.array([label] * len(n), pa.string()), words, pa.array(n, pa.int64())],
+                                             names=["lang", "word", "n"])
+
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    top = (rows.select("lang", "text").mapInArrow(count, "lang string, word binary, n long")
+           .groupBy("lang", "word").agg(F.sum("n").alias("n")).withColumn("place", place).where(F.col("place") <= most))
+    return {label: [bytes(w) for w in own.sort_values("place")["word"]] for label, own in top.toPandas().groupby("lang")}
+
 
-    top = (bounded_sample(rows, "key", choose_from).select("lang", "text").mapInArrow(count, "lang string, word binary, n long")
-           .groupBy("lang", "word").agg(F.sum("n").alias("n")).toPandas())
-    chosen = {label: [bytes(w) for _, w in sorted(zip(-own["n"], own["word"]))[:common_words]]
-              for label, own in top.groupby("lang")}
+def learn_references(docs: DataFrame, *, text: str = "text", lang: str = "lang",
+                     common_words: int = 40) -> dict[str, LanguageReference]:
+    """Histograms of each language over all texts that name one; a language without a word has none."""
+    rows = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    chosen = common_words_of(rows, common_words)
 
     def total(batches):
         sums: dict[str, np.ndarray] = {}
@@ -141,9 +140,9 @@ def learn_references(docs: DataFrame, *, text: str = "text", lang: str = "lang",
     sums = (rows.select("lang", "text").mapInArrow(total, "lang string, place int, n double")
             .groupBy("lang", "place").agg(F.sum("n").alias("n")).toPandas())
     out = {}
-    for label, own in sums.groupby("lang"):
+    for label, own in sums[sums["lang"].isin(list(chosen))].groupby("lang"):
         n = own.sort_values("place")["n"].to_numpy()
-        out[label] = LanguageReference(chosen.get(label, []), n[:len(CLASSES)], n[len(CLASSES):])
+        out[label] = LanguageReference(chosen[label], n[:len(CLASSES)], n[len(CLASSES):])
     return out
 
 
@@ -155,9 +154,10 @@ def judge(docs: DataFrame, references: dict[str, LanguageReference], *, text: st
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeat_percent`` of them in repeated windows.  ``kept`` is false for
     those, and for texts of ``judged_words`` or more that are further than a
-    limit from every language.  A null text has no words and fails.
+    limit from every language.  A null text has no words and fails.  References
+    without a word are left out, since no text would be far from them.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(references)
+    shipped = docs.sparkSession.sparkContext.broadcast({label: ref for label, ref in references.items() if ref.words})
     longs = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     new = T.StructType([*[T.StructField(c, T.LongType()) for c in longs], T.StructField("base_failed", T.BooleanType()),
                         T.StructField("kept", T.BooleanType()), T.StructField("class_distance", T.DoubleType()),

@@ -4,6 +4,7 @@ import math
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tabforge.llm import quality
 
@@ -40,6 +41,26 @@ def test_counts_and_verdicts(spark):
     assert quality.judge(docs.limit(0), {}).count() == 0
 
 
+def test_a_rare_language_has_its_own_words(spark):
+    """One text in many thousands names another language; the word rule holds for all."""
+    rare = "og det er en dag som alle kan se her "
+    n = 40_000
+    docs = spark.range(n).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") == 7, rare * 5).otherwise(PROSE).alias("text"),
+        F.when(F.col("id") == 7, "da").otherwise("en").alias("lang"))
+    references = quality.learn_references(docs)
+    assert set(references["da"].words) == set(rare.encode().split())
+    assert references["en"].common.sum() == (n - 1) * len(PROSE.split())
+    # Made-up words in the shape of prose.
+    strange = " ".join(w[::-1] + "q" for w in PROSE.split()) + ". "
+    odd = spark.createDataFrame([(1, " ".join(f"{w}{chr(97 + i % 26)}{chr(97 + i // 26)}" for i, w in enumerate((strange * 3).split())))],
+                                "doc_id long, text string")
+    row = quality.judge(odd, references).first()
+    assert not row.base_failed and row.class_distance < 0.3 and not row.kept
+    empty = quality.LanguageReference([], references["en"].classes, np.array([9.0]))
+    assert not quality.judge(odd, references | {"xx": empty}).first().kept
+
+
 def test_distance():
     p = np.array([[1.0, 0], [1, 1], [0, 1], [0, 0]])
     got = quality.jensen_shannon(p, np.array([2.0, 0]))
