@@ -31,8 +31,9 @@ VALUES = TREES * DEPTH
 NAMED, REGION = 6, 1024
 #: Shingles in a block of whole sets.
 BLOCK = 500_000
-#: Estimates fall short of the true similarity by less than this (three standard errors).
-SLACK = 0.16
+#: Estimates fall short of the true similarity by less than this (over five standard errors at 80 percent): a pair
+#: that the forest finds is lost this way once in millions, far less often than the forest misses one.
+SLACK = 0.3
 FACTORS = np.random.default_rng(11).integers(1, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 

@@ -51,6 +51,18 @@ def test_odd_rows(spark):
     assert near_copies.group_copies(docs.limit(0)).count() == 0
 
 
+def test_low_estimates_are_confirmed(spark):
+    """Pairs at 85 percent whose signatures agree in 32 of 48 values only."""
+    docs = []
+    for seed in (3859, 4070, 4245):
+        rng = random.Random(seed)
+        words = [f"w{rng.randrange(5000)}" for _ in range(300)]
+        edited = ["edit" if i % 40 == 10 else w for i, w in enumerate(words)]
+        docs += [(len(docs), " ".join(words)), (len(docs) + 1, " ".join(edited))]
+    got = groups(near_copies.group_copies(spark.createDataFrame(docs, "doc_id long, text string"), words=3, percent=85).collect())
+    assert got == plain(docs, 3, 85) and [got[i][1] for i in range(6)] == [0, 0, 2, 2, 4, 4]
+
+
 def test_crowded_region(spark):
     """More similar texts than are compared at a time, most of them just below the limit."""
     rng = random.Random(5)
