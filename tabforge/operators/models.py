@@ -1,30 +1,14 @@
-"""Model helpers over MLlib: assembly, boosted trees, forests, boosting by
-reweighting, fold-parallel fitting and metrics.
-
-Fits are distributed MLlib jobs; several independent fits (folds, settings)
-run from a thread pool so their small jobs overlap on the cluster.
-"""
+"""Model helpers: vectors and arrays of features, forests by MLlib, and metrics."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.session import cut_lineage
-
-# Boosted price regressor settings of the house-price recipe.
-PRICE_GBT = dict(maxIter=1250, stepSize=0.05, maxDepth=3, featureSubsetStrategy="sqrt",
-                 minInstancesPerNode=9, subsamplingRate=0.8)
-# Boosted survival classifier settings of the survival recipe.
-SURVIVAL_GBT = dict(maxIter=100, maxDepth=5, stepSize=0.1, featureSubsetStrategy="0.3")
-
 
 def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
     """Numeric columns to one vector column (nulls are kept as NaN-free by the
@@ -37,25 +21,11 @@ def as_array(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataF
     return df.withColumn(out, F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in cols]))
 
 
-def gbt_regressor(label: str = "label", seed: int = 1, **overrides) -> GBTRegressor:
-    params = {**PRICE_GBT, **overrides}
-    return GBTRegressor(labelCol=label, featuresCol="features", seed=seed, **params)
-
-
-def gbt_classifier(label: str = "label", seed: int = 1, **overrides) -> GBTClassifier:
-    params = {**SURVIVAL_GBT, **overrides}
-    return GBTClassifier(labelCol=label, featuresCol="features", seed=seed, **params)
-
-
 def random_forest(label: str = "label", trees: int = 100, impurity: str = "entropy", seed: int = 1):
     return RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=trees,
                                   impurity=impurity, seed=seed, maxDepth=10)
 
 
-def positive_probability(pred: DataFrame) -> Column:
-    return vector_to_array(F.col("probability"))[1]
-
-
 def sized_for_fit(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
     """Cache the fit input in as many partitions as its size needs.
 
@@ -71,73 +41,6 @@ def sized_for_fit(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame
     return out
 
 
-def in_parallel(fits: Sequence[Callable[[], object]], threads: int = 8) -> list:
-    """Run independent fits from a thread pool; results keep input order."""
-    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(fits)))) as pool:
-        return list(pool.map(lambda f: f(), fits))
-
-
-class AdaBoost:
-    """Boosting by reweighting over one-split trees (SAMME, two classes).
-
-    Each round fits a stump with the current row weights (an MLlib job),
-    scores the training rows, and updates the weights as a column: weights
-    never leave the cluster; only each round's weighted error (one number)
-    reaches the driver.
-    """
-
-    def __init__(self, rounds: int = 50, label: str = "label"):
-        self.rounds = rounds
-        self.label = label
-        self.stumps: list = []
-        self.alphas: list[float] = []
-
-    def fit(self, df: DataFrame) -> "AdaBoost":
-        import math
-        base = sized_for_fit(df.select("features", F.col(self.label).cast("double").alias("label")))
-        n = base.count()
-        data = base.withColumn("w", F.lit(1.0 / max(n, 1)))
-        previous = None
-        for r in range(self.rounds):
-            if r and r % 10 == 0:
-                data = cut_lineage(data)  # a lost executor recomputes from here
-            stump = DecisionTreeClassifier(labelCol="label", featuresCol="features", weightCol="w",
-                                           maxDepth=1, seed=r).fit(data)
-            if previous is not None:  # this round's weights are cached now
-                previous.unpersist()
-                previous = None
-            scored = stump.transform(data).withColumn("miss", (F.col("prediction") != F.col("label")).cast("double"))
-            err = scored.agg((F.sum(F.col("w") * F.col("miss")) / F.sum("w")).alias("e")).first()["e"]
-            err = min(max(err or 0.0, 1e-10), 1 - 1e-10)
-            if err >= 0.5:
-                break
-            alpha = math.log((1 - err) / err)
-            self.stumps.append(stump)
-            self.alphas.append(alpha)
-            # Weights sum to 1; after the update they sum to 2 (1 - err), so
-            # renormalising needs no second pass.
-            new = scored.select("features", "label",
-                                (F.col("w") * F.exp(F.lit(alpha) * F.col("miss")) / F.lit(2 * (1 - err))).alias("w"))
-            previous, data = data, new.cache()
-        if previous is not None:
-            previous.unpersist()
-        data.unpersist()
-        base.unpersist()
-        return self
-
-    def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
-        """Weighted vote of the stumps as one projection per stump."""
-        score = F.lit(0.0)
-        cur = df
-        for i, (stump, alpha) in enumerate(zip(self.stumps, self.alphas)):
-            stump = stump.copy()
-            stump.setPredictionCol(f"_p{i}").setProbabilityCol(f"_pr{i}").setRawPredictionCol(f"_r{i}")
-            cur = stump.transform(cur).drop(f"_pr{i}", f"_r{i}")
-            score = score + F.lit(alpha) * F.when(F.col(f"_p{i}") == 1.0, 1.0).otherwise(-1.0)
-        res = cur.withColumn(out, (score > 0).cast("int"))
-        return res.drop(*[f"_p{i}" for i in range(len(self.stumps))])
-
-
 def accuracy(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> float:
     row = pred.agg(F.avg((F.col(label).cast("double") == F.col(prediction).cast("double")).cast("double"))).first()
     return float(row[0]) if row[0] is not None else float("nan")

@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.ml.classification import GBTClassifier, OneVsRest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions.codes import argmax, lookup
+from tabforge.operators import boosting
 from tabforge.operators import models as mdl
 from tabforge.operators import profile
 from tabforge.operators.neural import MultiNetTrainer, NetSpec
@@ -33,6 +33,7 @@ LEVEL_CODES = {name: i for i, name in enumerate(LEVELS)}
 ANSWER_SCORES = {"Yes": 1.0, "No": -0.1}
 DEFAULT_WEIGHT = 1.0
 AWARDED = "AWARDED"
+RISK_TREES = boosting.Boosting(rounds=100, step=0.1, depth=3, loss="softmax", classes=len(LEVELS), penalty=1.0)
 
 
 def answers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,16 +137,14 @@ def _tree_inputs(spark, base_dir):
     return x, qs
 
 
-def risk_boosted_multiclass(spark: SparkSession, base_dir: str, trees: int = 30) -> DataFrame:
-    """One boosted binary model per risk level (one-vs-rest), fitted concurrently."""
-    x, _ = _tree_inputs(spark, base_dir)
-    fit_set = mdl.sized_for_fit(_train(x).select("features", "label"))
-    ovr = OneVsRest(classifier=GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.2, seed=1), parallelism=4)
-    model = ovr.fit(fit_set)
-    fit_set.unpersist()
-    pred = model.transform(_scored(x))
-    code = F.col("prediction").cast("int")
-    return pred.select("GrntId", code.alias("predicted_code"), _level_name(code).alias("predicted_level"))
+def risk_boosted_multiclass(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Softmax boosting: 100 rounds of one tree per risk level."""
+    x, qs = feature_frame(spark, base_dir)
+    x = mdl.as_array(x, qs)
+    trees = boosting.fit(_train(x).select(F.lit(0).alias("model"), F.xxhash64("GrntId").alias("key"), "label", "features"), RISK_TREES)
+    code = argmax("p")
+    return _scored(x).select("GrntId", trees.predict("features").alias("p")).select(
+        "GrntId", code.alias("predicted_code"), _level_name(code).alias("predicted_level"))
 
 
 def _forest(spark, base_dir):

@@ -1,24 +1,37 @@
 """Survival models: boosted trees, boosting by reweighting, and a small
-network, with cross-validation and a grid search.
+network, with cross-validation and a grid search; and the boosted model as a
+job on files, which stores what it has learned.
 
 Features are always fitted on the rows a model learns from (the training
-passengers, or the fitting folds) and applied to the rows it scores.  Fold
-fits run concurrently; the network fits of all folds and settings share one
-pass over the data per epoch.
+passengers, or the fitting folds) and applied to the rows it scores.  The trees
+of all folds grow in one fit; the network fits of all folds and settings share
+one pass over the data per epoch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Mapping
+from dataclasses import asdict, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabforge.functions.text import contains_flag, flag
+from tabforge.operators import boosting
 from tabforge.operators import features as fx
 from tabforge.operators import models as mdl
+from tabforge.operators.loads import path_exists, write_csv
 from tabforge.operators.neural import MultiNetTrainer, NetSpec
+from tabforge.operators.relational import distinct_rows
 from tabforge.plans import passengers as ps
+from tabforge.session import cut_lineage
+from tabforge.sources.files import read_csv
+from tabforge.sources.tables import PASSENGERS
 
 SCALED = ["Age", "Fare", "SibSp"]
+TITLES = ["Mr", "Mrs", "Miss", "Master", "Dr", "Rare", "Royal"]
 
 
 def tree_features(df: DataFrame, fit: DataFrame, impute_fare: bool = True) -> tuple[DataFrame, list[str]]:
@@ -58,46 +71,139 @@ def tree_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return x.select("PassengerId", "sample", "Survived", *cols)
 
 
+# The boosted model: 100 trees at rate 0.1, depth 5, 30% of the features per tree, splits worth at least 0.4.
+BOOSTED = boosting.Boosting(rounds=100, step=0.1, depth=5, loss="logistic", columns=0.3, penalty=1.0, least_gain=0.4)
+REWEIGHTED = boosting.Boosting(rounds=50, depth=1, loss="reweighted", least_weight=0.0)
+
+
+def learn_fills(rows: DataFrame) -> DataFrame:
+    """What fills missing values, one row per ``model``: the median age of each class, the median fare and the commonest port."""
+    ages = (rows.where("Age is not null").groupBy("model", "Pclass").agg(F.median("Age").alias("age")).groupBy("model")
+            .agg(F.map_from_entries(F.collect_list(F.struct("Pclass", "age"))).alias("ages")))  # three classes
+    ports = (rows.where("Embarked is not null").groupBy("model", "Embarked").agg((-F.count("*")).alias("n"))
+             .groupBy("model").agg(F.min(F.struct("n", "Embarked"))["Embarked"].alias("port")))
+    fares = rows.groupBy("model").agg(F.median("Fare").alias("fare"))
+    return fares.join(ages, "model", "left").join(ports, "model", "left").select("model", "ages", "fare", "port")
+
+
+def tree_inputs(rows: DataFrame, fills: DataFrame, fill_fare: bool = True) -> DataFrame:
+    """Add ``features``, the inputs of the boosted models, with the fills of each row's ``model``.
+
+    Scaling is left out, as trees only use the order of values.  A category that
+    training did not have sets none of its indicators.
+    """
+    fills = F.broadcast(fills.withColumnRenamed("fare", "fare_fill"))  # one row per model
+    made = rows.join(fills, "model").withColumns({
+        "_age": F.coalesce("Age", F.try_element_at("ages", F.col("Pclass"))),
+        "_fare": F.coalesce("Fare", "fare_fill") if fill_fare else F.col("Fare"), "_port": F.coalesce("Embarked", "port"),
+        "_title": ps.title_group(ps.title())})
+    levels = [("Pclass", [1, 2, 3]), ("_title", TITLES), ("_port", ["C", "Q", "S"])]
+    stage = ps.age_range("_age")
+    inputs = [flag(F.col("Sex") == "female"), F.col("_age"), F.col("_fare"), F.col("SibSp"), contains_flag("Name", "Mrs"),
+              contains_flag("Name", "Master"), flag((F.col("SibSp") + F.col("Parch")) > 0),
+              *[flag(F.col(c) == v) for c, values in levels for v in values], *[flag(stage == v) for v in ps.AGE_LABELS]]
+    return made.withColumn("features", F.array(*[c.cast("double") for c in inputs]))
+
+
+def outcomes(rows: DataFrame, learns: Column, scored_by: Column, settings: boosting.Boosting = BOOSTED, fill_fare: bool = True) -> DataFrame:
+    """Rows that ``scored_by`` gives a model, with its ``probability`` of survival.
+
+    Models are numbered from 0; ``learns`` is an array of those that learn from a row.
+    """
+    rows = cut_lineage(rows.withColumns({"learns": learns, "model": scored_by.cast("int")}))
+    fits = rows.withColumn("model", F.explode("learns"))
+    fills = cut_lineage(learn_fills(fits))
+    trees = fit_trees(fits, fills, settings, fill_fare)
+    scored = tree_inputs(rows.where("model is not null"), fills, fill_fare)
+    return scored.select(*rows.columns, trees.predict("features", F.col("model"))[0].alias("probability"))
+
+
+def fit_trees(fits: DataFrame, fills: DataFrame, settings: boosting.Boosting, fill_fare: bool = True) -> boosting.BoostedTrees:
+    made = tree_inputs(fits, fills, fill_fare)
+    return boosting.fit(made.select("model", F.xxhash64("PassengerId").alias("key"), F.col("Survived").alias("label"), "features"), settings)
+
+
+def _predicted(spark: SparkSession, base_dir: str, settings: boosting.Boosting) -> DataFrame:
+    learns = F.when(ps.is_train() & F.col("Survived").isin(0, 1), F.array(F.lit(0)))
+    found = outcomes(ps.passengers(spark, base_dir), learns, F.when(F.col("sample") == "test", 0), settings)
+    return found.select("PassengerId", (F.col("probability") > 0.5).cast("int").alias("Survived"))
+
+
 def survival_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = ps.passengers(spark, base_dir)
-    train = ps.labelled_train(df)
-    x, cols = tree_features(df, train)
-    x = mdl.assemble(x, cols)
-    fit_set = mdl.sized_for_fit(x.where(ps.is_train() & F.col("Survived").isin(0, 1)).select("features", "Survived"))
-    model = mdl.gbt_classifier(label="Survived").fit(fit_set)
-    fit_set.unpersist()
-    pred = model.transform(x.where(F.col("sample") == "test"))
-    return pred.select("PassengerId", (mdl.positive_probability(pred) > 0.5).cast("int").alias("Survived"))
+    return _predicted(spark, base_dir, BOOSTED)
+
 
+def survival_adaboost(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Boosting by reweighting rows over 50 one-split trees."""
+    return _predicted(spark, base_dir, REWEIGHTED)
 
-def survival_holdout_accuracy(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+
+def _right() -> Column:
+    return F.avg(((F.col("probability") > 0.5).cast("int") == F.col("Survived")).cast("double")).alias("accuracy")
+
+
+def survival_holdout_accuracy(spark: SparkSession, base_dir: str, seed: int = 42, settings: boosting.Boosting = BOOSTED) -> DataFrame:
     """One row: the boosted model's accuracy on a seeded 20% of labelled
     training passengers (features and model fitted on the rest), beside the
     majority-class share of the fitting rows."""
-    df = ps.passengers(spark, base_dir)
-    lab = ps.labelled_train(df).withColumn("part", ps.holdout_part("PassengerId", seed, 0.2))
-    fit_rows = lab.where(F.col("part") == "fit")
-    x, cols = tree_features(lab, fit_rows)
-    x = mdl.assemble(x, cols)
-    fit_set = mdl.sized_for_fit(x.where(F.col("part") == "fit").select("features", "Survived"))
-    model = mdl.gbt_classifier(label="Survived").fit(fit_set)
-    fit_set.unpersist()
-    pred = model.transform(x)
-    held = F.col("part") == "holdout"
-    survivors = F.count_if(~held & (F.col("Survived") == 1))
-    n_fit = F.count_if(~held)
-    return pred.agg(
-        n_fit.cast("bigint").alias("n_fit"), F.count_if(held).cast("bigint").alias("n_holdout"),
-        F.avg(F.when(held, (F.col("prediction") == F.col("Survived")).cast("double"))).alias("accuracy"),
-        (F.greatest(survivors, n_fit - survivors) / n_fit).alias("majority_share"))
-
-
-def survival_adaboost(spark: SparkSession, base_dir: str, rounds: int = 50) -> DataFrame:
-    df = ps.passengers(spark, base_dir)
-    x, cols = tree_features(df, ps.labelled_train(df))
-    x = mdl.assemble(x, cols)
-    model = mdl.AdaBoost(rounds, label="Survived").fit(x.where(ps.is_train() & F.col("Survived").isin(0, 1)))
-    return model.predict(x.where(F.col("sample") == "test"), out="Survived").select("PassengerId", "Survived")
+    rows = ps.labelled_train(ps.passengers(spark, base_dir))
+    held = ps.holdout_part("PassengerId", seed, 0.2) == "holdout"
+    found = outcomes(rows, F.when(~held, F.array(F.lit(0))), F.when(held, 0), settings)
+    fit_rows = rows.where(~held).agg(F.count(F.lit(1)).alias("n_fit"), F.avg("Survived").alias("share"))
+    return fit_rows.join(found.agg(F.count(F.lit(1)).alias("n_holdout"), _right())).select(  # one row each
+        "n_fit", "n_holdout", "accuracy", F.greatest("share", 1 - F.col("share")).alias("majority_share"))
+
+
+def survival_boosted_cv(spark: SparkSession, base_dir: str, k: int = 10, seed: int = 1) -> DataFrame:
+    """Per fold: accuracy of the boosted trees fitted on the other folds.  All folds are fitted at once."""
+    rows = ps.assign_folds(ps.labelled_train(ps.passengers(spark, base_dir)), "PassengerId", k, seed)
+    others = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f != F.col("fold"))
+    found = outcomes(rows, others, F.col("fold"), replace(BOOSTED, seed=seed), fill_fare=False)
+    return found.groupBy("fold").agg(F.count(F.lit(1)).alias("n_rows"), _right())
+
+
+# The model as a job on files -------------------------------------------------
+
+def save_model(fills: DataFrame, trees: boosting.BoostedTrees, path: str) -> None:
+    """Write the fills and the trees of one model together, as a table of one row."""
+    (fills.select(F.lit(json.dumps(asdict(trees.settings))).alias("settings"), F.struct("*").alias("fills"), F.lit(bytearray(trees.to_bytes())).alias("trees"))
+     .coalesce(1).write.parquet(path))
+
+
+def load_model(spark: SparkSession, path: str) -> tuple[DataFrame, boosting.BoostedTrees]:
+    stored = spark.read.parquet(path)
+    row = stored.select("settings", "trees").first()
+    return stored.select("fills.*"), boosting.BoostedTrees.from_bytes(boosting.Boosting(**json.loads(row.settings)), bytes(row.trees))
+
+
+def read_passengers(spark: SparkSession, path: str) -> DataFrame:
+    """One row per passenger of a headed CSV file (or folder of them) with quoted names; ``NA`` and nothing are missing."""
+    schema = T.StructType([f for f in PASSENGERS.fields if f.name != "sample"])
+    return distinct_rows(read_csv(spark, path, schema), ["PassengerId"])
+
+
+def train_file(spark: SparkSession, train_path: str, model_path: str, settings: boosting.Boosting = BOOSTED) -> None:
+    """Fit the boosted model on a file of passengers and store it."""
+    rows = read_passengers(spark, train_path).where(F.col("Survived").isin(0, 1)).withColumn("model", F.lit(0))
+    fills = cut_lineage(learn_fills(rows))
+    save_model(fills, fit_trees(rows, fills, settings), model_path)
+
+
+def score_file(spark: SparkSession, test_path: str, model_path: str) -> DataFrame:
+    """Every passenger of a file with the stored model's probability of survival.  Nothing is fitted."""
+    fills, trees = load_model(spark, model_path)
+    rows = tree_inputs(read_passengers(spark, test_path).drop("Survived").withColumn("model", F.lit(0)), fills)
+    return rows.select("PassengerId", "Pclass", trees.predict("features")[0].alias("probability")).withColumn(
+        "Survived", (F.col("probability") > 0.5).cast("int"))
+
+
+def survival_job(spark: SparkSession, train_path: str, test_paths: Mapping[str, str], model_path: str, out_dir: str) -> None:
+    """Score test files, by name, into headed CSV folders ``<out_dir>/<name>`` of PassengerId and
+    Survived.  The model is trained only if ``model_path`` doesn't exist yet."""
+    if not path_exists(spark, model_path):
+        train_file(spark, train_path, model_path)
+    for name, path in test_paths.items():
+        write_csv(score_file(spark, path, model_path), f"{out_dir}/{name}", ["PassengerId", "Survived"])
 
 
 def _folds(spark, base_dir, k, seed):
@@ -106,30 +212,6 @@ def _folds(spark, base_dir, k, seed):
     return ps.assign_folds(train, "PassengerId", k, seed).cache()
 
 
-def survival_boosted_cv(spark: SparkSession, base_dir: str, k: int = 10, seed: int = 1) -> DataFrame:
-    """Per fold: features and boosted trees fitted on the other folds, accuracy
-    on this one.  The fold fits run concurrently."""
-    data = _folds(spark, base_dir, k, seed)
-
-    def one(f):
-        def run():
-            fit_rows = data.where(F.col("fold") != f)
-            x, cols = tree_features(data, fit_rows, impute_fare=False)
-            x = mdl.assemble(x, cols)
-            fit_set = mdl.sized_for_fit(x.where(F.col("fold") != f).select("features", "Survived"))
-            model = mdl.gbt_classifier(label="Survived", seed=f + 1).fit(fit_set)
-            fit_set.unpersist()
-            pred = model.transform(x.where(F.col("fold") == f))
-            row = pred.agg(F.count(F.lit(1)).alias("n"),
-                           F.avg((F.col("prediction") == F.col("Survived")).cast("double")).alias("a")).first()
-            return (f, row["n"], row["a"])
-        return run
-
-    rows = mdl.in_parallel([one(f) for f in range(k)], threads=k)
-    data.unpersist()
-    return spark.createDataFrame(rows, "fold int, n_rows bigint, accuracy double")
-
-
 NET13 = ps.NET_FEATURES + ["SibSp", "Parch"]
 
 

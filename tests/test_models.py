@@ -1,12 +1,16 @@
 """Models beat simple baselines on held-out rows; the network trainer's
 gradients and data-parallel averaging are checked on made-up data."""
 
+from dataclasses import replace
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from tabforge.operators import models as mdl
 from tabforge.operators.neural import MultiNetTrainer, NetSpec, gradient, init_weights, mean_loss
+from tabforge.plans import grants as gr
 from tabforge.plans import house_models as hm
+from tabforge.plans import houses as hs
 from tabforge.plans import passengers as ps
 from tabforge.plans import survival as sv
 
@@ -39,26 +43,55 @@ def test_trainer_learns_separable_data(spark):
         assert acc > 0.9
 
 
-def test_adaboost_on_made_up_rows(spark):
-    rng = np.random.default_rng(2)
-    x = rng.normal(size=(400, 3))
-    y = ((x[:, 0] > 0) ^ (x[:, 1] > 0.5)).astype(float)
-    df = mdl.assemble(spark.createDataFrame([(*map(float, r), float(t)) for r, t in zip(x, y)],
-                                            "a double, b double, c double, label double"), ["a", "b", "c"])
-    model = mdl.AdaBoost(20).fit(df)
-    assert mdl.accuracy(model.predict(df), "label") > 0.7
+def majority_share(rows, label):
+    counts = [r["count"] for r in rows.groupBy(label).count().collect()]
+    return max(counts) / sum(counts)
+
+
+def test_survival_models_beat_majority(spark, sf001):
+    boosted = sv.survival_holdout_accuracy(spark, sf001).first()
+    lab = ps.labelled_train(ps.passengers(spark, sf001))
+    assert boosted.n_fit + boosted.n_holdout == lab.count()
+    assert boosted.accuracy >= majority_share(lab, "Survived") + 0.10
+    stumps = sv.survival_holdout_accuracy(spark, sf001, settings=sv.REWEIGHTED).first()
+    assert stumps.accuracy >= majority_share(lab, "Survived") + 0.05
+
+
+def test_survival_folds(spark, sf001):
+    lab = ps.labelled_train(ps.passengers(spark, sf001))
+    folds = sv.survival_boosted_cv(spark, sf001).collect()
+    sizes = [r.n_rows for r in folds]
+    assert sorted(r.fold for r in folds) == list(range(10)) and sum(sizes) == lab.count() and max(sizes) - min(sizes) <= 1
+    assert np.mean([r.accuracy for r in folds]) >= majority_share(lab, "Survived") + 0.10
 
 
-def test_survival_model_beats_majority(spark, sf001):
-    df = ps.passengers(spark, sf001)
-    lab = ps.labelled_train(df).withColumn("part", ps.holdout_part("PassengerId", 42, 0.2))
-    fit_rows = lab.where(F.col("part") == "fit")
-    x, cols = sv.tree_features(lab, fit_rows)
-    x = mdl.assemble(x, cols)
-    model = mdl.gbt_classifier(label="Survived", maxIter=30).fit(x.where(F.col("part") == "fit"))
-    acc = mdl.accuracy(model.transform(x.where(F.col("part") == "holdout")), "Survived")
-    assert acc >= mdl.majority_share(lab, "Survived") + 0.10
+@pytest.mark.parametrize("query", [sv.survival_prediction, sv.survival_adaboost])
+def test_survival_predictions(spark, sf001, query):
+    rows = query(spark, sf001).collect()
+    tests = ps.passengers(spark, sf001).where("sample = 'test'").select("PassengerId").collect()
+    assert sorted(r.PassengerId for r in rows) == sorted(r.PassengerId for r in tests)
+    assert {r.Survived for r in rows} == {0, 1}
 
 
 def test_price_model_rmse(spark, sf001):
-    assert hm.validation_rmse(spark, sf001, trees=60, step=0.3) <= 0.25
+    """The recipe's 1,250 rounds, on held-out houses and on ten folds."""
+    held = hm.house_validation_rmse(spark, sf001).first()
+    train = hs.training_houses(hs.houses(spark, sf001)).count()
+    assert held.n_fit + held.n_holdout == train and held.rmse <= 0.25
+    folds = hm.house_cv_rmse(spark, sf001).collect()
+    assert sorted(r.fold for r in folds) == list(range(10)) and sum(r.n_rows for r in folds) == train
+    assert max(r.rmse for r in folds) <= 0.25
+
+
+def test_prices(spark, sf001):
+    rows = hm.house_price_prediction(spark, sf001, replace(hm.PRICE, rounds=50, step=0.3)).collect()
+    assert len(rows) == hs.houses(spark, sf001).where("sample = 'test'").count() and min(r.SalePrice for r in rows) > 0
+
+
+def test_boosted_risk_levels(spark, sf001):
+    rows = gr.risk_boosted_multiclass(spark, sf001)
+    x, _ = gr.feature_frame(spark, sf001)
+    known = x.where("part = 'score' and label is not null").join(rows, "GrntId").collect()
+    share = majority_share(x.where("part = 'train' and label is not null"), "label")
+    assert rows.count() == x.where("part = 'score'").count()
+    assert np.mean([r.label == r.predicted_code for r in known]) >= share + 0.10
