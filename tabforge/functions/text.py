@@ -39,12 +39,11 @@ def title_case(c: ColumnOrName) -> Column:
 
 def normalize_ein(c: ColumnOrName, width: int = 9) -> Column:
     """Employer id as text: all-ASCII-digit values whose integer value is not
-    zero, left-padded with zeros to ``width``; longer values are never cut.
+    zero, left-padded with zeros to ``width``; longer values stay as they are.
     Anything else (null, dashed, blank, spaced, zero) gives null."""
     c = _c(c)
-    stripped = F.regexp_replace(c, r"\A0+", "")
-    padded = F.when(F.length(stripped) < width, F.lpad(stripped, width, "0")).otherwise(stripped)
-    return F.when(is_ascii_digits(c) & (stripped != ""), padded)
+    padded = F.when(F.length(c) < width, F.lpad(c, width, "0")).otherwise(c)
+    return F.when(is_ascii_digits(c) & c.rlike("[1-9]"), padded)
 
 
 def to_amount(c: ColumnOrName) -> Column:

@@ -166,7 +166,10 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     top = top_level_xml("member")
     root = F.regexp_extract(body, ROOT_NAME, 1)
     # The parser stops at the end of the root element; only asides may follow it.
-    after = F.try_element_at(F.split("xml", r"</Return\s*>", 2), F.lit(2))
+    # An end tag in a comment or a CDATA section is text.
+    marked = F.col("xml").contains("<!--") | F.col("xml").contains("<![CDATA[")
+    tags = F.when(marked, F.regexp_replace("xml", r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>", " ")).otherwise(F.col("xml"))
+    after = F.try_element_at(F.split(tags, r"</Return\s*>", 2), F.lit(2))
     trailing = (root == "Return") & F.coalesce(~after.rlike(ONLY_ASIDES), F.lit(False))
     # The parse sits behind a one-row generator: the optimizer would otherwise
     # inline it into every field reference and parse each document many times.

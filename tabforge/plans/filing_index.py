@@ -79,6 +79,30 @@ def watched_index(universe: DataFrame, index: DataFrame, year: int) -> DataFrame
     return distinct_rows(joined, ["org_id", "RETURN_ID"]).select("org_id", *INDEX_COLUMNS)
 
 
+def watched_all_years(universe: DataFrame, index: DataFrame) -> DataFrame:
+    """As ``watched_index`` for all index years together, with INDEX_YEAR."""
+    uni = universe.withColumnRenamed("ein", "_universe_ein")
+    joined = salted_join(index.select(*INDEX_COLUMNS, "INDEX_YEAR"), uni, "EIN", "_universe_ein", F.col("RETURN_ID"))
+    return distinct_rows(joined, ["org_id", "RETURN_ID"]).select("org_id", *INDEX_COLUMNS, "INDEX_YEAR")
+
+
+def unmatched(applications: DataFrame, organizations: DataFrame, index: DataFrame, year: int) -> DataFrame:
+    """Watched organisations without an index row of the year, and why: ``bad_ein``, or ``no_filing``
+    with the last index year that has one.  A bad EIN whose nine digits the index knows is suggested.
+
+    The index is first reduced to one row per EIN, so a sponsor with many rows costs one.
+    """
+    seen = index.groupBy(F.col("EIN").alias("known")).agg(F.max("INDEX_YEAR").alias("last"), F.max(F.col("INDEX_YEAR") == year).alias("this_year"))
+    orgs = applied_org_ids(applications).join(organizations.select(F.col("id").alias("org_id"), "org_name", "ein"), "org_id")
+    orgs = orgs.withColumns({"valid": normalize_ein("ein"), "digits": F.regexp_replace("ein", "[^0-9]", "")})
+    likely = F.when((F.length("digits") == 9) & F.col("digits").rlike("[1-9]"), F.col("digits"))
+    rows = orgs.withColumn("look_up", F.coalesce("valid", likely)).join(seen, F.col("look_up") == F.col("known"), "left")
+    bad = F.col("valid").isNull()
+    return rows.where(bad | ~F.coalesce("this_year", F.lit(False))).select(
+        "org_id", "org_name", "ein", F.when(bad, "bad_ein").otherwise("no_filing").alias("reason"),
+        F.when(~bad, F.col("last")).alias("last_index_year"), F.when(bad, F.col("known")).alias("suggested_ein"))
+
+
 def latest_amendments(watched: DataFrame) -> DataFrame:
     """Highest RETURN_ID per (org_id, TAX_PERIOD) and how many it supersedes."""
     slim = watched.select("org_id", "TAX_PERIOD", "RETURN_ID", "OBJECT_ID", "RETURN_TYPE")
@@ -170,6 +194,11 @@ def universe_filing_index(spark: SparkSession, base_dir: str, year: int = DEFAUL
     return _watched(spark, base_dir, year)
 
 
+def unmatched_organizations(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    return unmatched(read_table(spark, base_dir, "applications"), read_table(spark, base_dir, "organizations"),
+                     read_table(spark, base_dir, "filing_index"), year)
+
+
 def latest_amendment(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     return latest_amendments(_watched(spark, base_dir, year))
 
@@ -192,8 +221,7 @@ def missing_filings(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR
 UNIVERSE_CTE = """
 universe AS (
   SELECT DISTINCT o.id AS org_id,
-         CASE WHEN length(ltrim(o.ein, '0')) < 9 THEN lpad(ltrim(o.ein, '0'), 9, '0')
-              ELSE ltrim(o.ein, '0') END AS ein
+         CASE WHEN length(o.ein) < 9 THEN lpad(o.ein, 9, '0') ELSE o.ein END AS ein
   FROM (SELECT DISTINCT trim(org_id, ' ') AS org_id FROM applications WHERE org_id IS NOT NULL) a
   JOIN organizations o ON o.id = a.org_id
   WHERE regexp_full_match(o.ein, '[0-9]+') AND ltrim(o.ein, '0') <> ''
@@ -211,6 +239,19 @@ ENTITY_UNIVERSE_SQL = "WITH " + UNIVERSE_CTE + " SELECT org_id, ein FROM univers
 
 UNIVERSE_FILING_INDEX_SQL = "WITH " + WATCHED_CTE + " SELECT * FROM watched"
 
+UNMATCHED_ORGANIZATIONS_SQL = """
+WITH orgs AS (
+  SELECT o.id AS org_id, o.org_name, o.ein,
+         CASE WHEN regexp_full_match(o.ein, '[0-9]*[1-9][0-9]*') THEN CASE WHEN length(o.ein) < 9 THEN lpad(o.ein, 9, '0') ELSE o.ein END END AS valid,
+         regexp_replace(o.ein, '[^0-9]', '', 'g') AS digits
+  FROM organizations o WHERE o.id IN (SELECT trim(org_id, ' ') FROM applications))
+SELECT org_id, org_name, ein, CASE WHEN valid IS NULL THEN 'bad_ein' ELSE 'no_filing' END AS reason,
+       (SELECT max(INDEX_YEAR) FROM filing_index i WHERE i.EIN = valid) AS last_index_year,
+       CASE WHEN valid IS NULL AND length(digits) = 9 AND digits <> '000000000' AND digits IN (SELECT EIN FROM filing_index)
+            THEN digits END AS suggested_ein
+FROM orgs WHERE valid IS NULL OR valid NOT IN (SELECT EIN FROM filing_index WHERE INDEX_YEAR = 2021)
+"""
+
 LATEST_AMENDMENT_SQL = "WITH " + WATCHED_CTE + """
 SELECT org_id, TAX_PERIOD, max(RETURN_ID) AS RETURN_ID,
        arg_max(OBJECT_ID, RETURN_ID) AS OBJECT_ID, arg_max(RETURN_TYPE, RETURN_ID) AS RETURN_TYPE,

@@ -189,20 +189,23 @@ PCA_COLS = ["Pclass", "Age", "SibSp", "Parch", "Fare"]
 def pca_whitened(df: DataFrame, fit_rows: DataFrame, cols=PCA_COLS, variance: float = 0.99) -> DataFrame:
     """Fewest principal components explaining ``variance`` of the fit rows,
     whitened.  The d x d covariance comes from one aggregate; projections are
-    column expressions."""
+    column expressions.  Without fit rows, or if all are equal, nothing varies
+    and no component is needed: the arrays are empty."""
     n, s, p = fx.moment_matrix(fit_rows, cols)[None]
-    mean = s / n
-    cov = p / n - np.outer(mean, mean)
+    mean = s / max(n, 1)
+    cov = p / max(n, 1) - np.outer(mean, mean)
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1]
     vals, vecs = vals[order], vecs[:, order]
-    share = np.cumsum(vals) / vals.sum()
-    k = int(np.searchsorted(share, variance - 1e-12) + 1)
+    if vals[0] > 1e-9 * max(1.0, np.abs(mean).max() ** 2):
+        k = int(np.searchsorted(np.cumsum(vals) / vals.sum(), variance - 1e-12) + 1)
+    else:
+        k = 0
     comps = [fx.linear_projection(cols, mean, vecs[:, j] / np.sqrt(vals[j])) for j in range(k)]
     known = F.lit(True)
     for c in cols:
         known = known & F.col(c).isNotNull()
-    return df.where(known).select("PassengerId", F.array(*comps).alias("pc"))
+    return df.where(known).select("PassengerId", F.array(*comps).cast("array<double>").alias("pc"))
 
 
 def passenger_pca_whitened(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -235,11 +238,12 @@ def passenger_fisher_projection(spark: SparkSession, base_dir: str) -> DataFrame
         scatter += p - n * np.outer(m, m)
         total_n += n
         total_s += s
-    scatter /= (total_n - 2)
-    try:
-        w = np.linalg.solve(scatter, means[1] - means[0])
-    except np.linalg.LinAlgError:
+    scatter /= max(total_n - 2, 1)
+    # Rounding leaves a constant column with a tiny scatter; measured in its own scale, that is none.
+    scale = np.sqrt(sum(np.diag(p) for _, _, p in moments.values()) / total_n)
+    if not scale.all() or total_n < 3 or np.linalg.matrix_rank(scatter / np.outer(scale, scale), tol=1e-9) < len(scatter):
         return df.limit(0).select("PassengerId", F.lit(None).cast("double").alias("projection"))
+    w = np.linalg.solve(scatter, means[1] - means[0])
     w = w / np.sqrt(w @ scatter @ w)
     proj = fx.linear_projection(FISHER_COLS, total_s / total_n, w)
     return df.where(known).select("PassengerId", proj.alias("projection"))

@@ -53,11 +53,12 @@ def next_year_guard(rules: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFra
         (F.col("next_rows") > 0).alias("already_loaded"))
 
 
-def roll_forward(rules: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def roll_forward(rules: DataFrame, as_of: dt.date = DEFAULT_AS_OF, taken: int = 0) -> DataFrame:
     """The current fiscal year's rows as next year's rows.
 
-    New ids continue from the largest id in the whole table, in old-id order,
-    so they never collide even when an older year holds the largest id.  The
+    New ids continue from the largest id in the whole table (or from ``taken``,
+    the largest in the target, if that is more), in old-id order, so they never
+    collide even when an older year holds the largest id.  The
     guard comes first: when the next year holds any row the result is empty.
     Only two numbers reach the driver (the largest id and the next year's row
     count), from one aggregate pass over the table.
@@ -70,7 +71,7 @@ def roll_forward(rules: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     current = rules.where(fy == cur)
     if stats["next_rows"] or stats["max_id"] is None:
         current = current.limit(0)
-    numbered = sequential_ids(current, "RISK_FACTOR_ID", stats["max_id"] or 0, "_new_id")
+    numbered = sequential_ids(current, "RISK_FACTOR_ID", max(stats["max_id"] or 0, taken), "_new_id")
     return numbered.select(
         F.col("_new_id").alias("RISK_FACTOR_ID"),
         F.lit(nxt).cast("int").alias("MONITORING_FISCAL_YEAR"),
@@ -96,14 +97,22 @@ def run_roll_forward(spark: SparkSession, base_dir: str, target_path: str, csv_d
                      quarantine_path: str, as_of: dt.date = DEFAULT_AS_OF,
                      now: dt.datetime | None = None) -> dict:
     """The roll-forward job: guard, copy, CSV copy named with the run stamp,
-    width check with a quarantine table, append; returns loaded/total counts."""
+    width check with a quarantine table, append; returns loaded/total counts.
+    The target keeps the years of earlier runs; where the source has no rules
+    of the current year, those that an earlier run loaded are copied on."""
     rules = read_table(spark, base_dir, "risk_factors")
     loaded_already = next_year_guard(rules, as_of).first()["already_loaded"]
+    taken = 0
     if path_exists(spark, target_path):
-        loaded_already |= next_year_guard(spark.read.parquet(target_path), as_of).first()["already_loaded"]
+        target = spark.read.parquet(target_path)
+        guard = next_year_guard(target, as_of).first()
+        loaded_already |= guard["already_loaded"]
+        taken = target.agg(F.max("RISK_FACTOR_ID")).first()[0] or 0
+        if guard["current_rows"] and not next_year_guard(rules, as_of).first()["current_rows"]:
+            rules = target
     if loaded_already:
         return {"loaded": 0, "total": 0, "already_loaded": True}
-    rows = roll_forward(rules, as_of).cache()
+    rows = roll_forward(rules, as_of, taken).cache()
     stamp = run_stamp(now or dt.datetime.now())
     write_csv(rows, f"{csv_dir.rstrip('/')}/risk_factors_{stamp}")
     ok, bad = split_rejects(rows, TARGET_LIMITS)

@@ -198,3 +198,13 @@ def test_compensation_totals_reconcile_with_people(spark, sf001):
         for c in fd.COMPENSATION_COLUMNS:
             amounts = [p[c] for p in own if p[c] is not None]
             assert r[c] == (sum(amounts) if amounts else None)
+
+
+def test_end_tags_in_comments_are_text(spark):
+    from tabforge.plans import filing_docs as docs
+    head = '<Return returnVersion="2021v4.0"><IRS990><part_i/></IRS990>'
+    texts = [head + "<!-- </Return> --></Return>", head + "<x><![CDATA[</Return> y]]></x></Return>", head + "</Return><!-- </Return> -->", head + "</Return> z"]
+    rows = spark.createDataFrame([(str(i), "efile_2021_01.zip", f"{i}_public.xml", t) for i, t in enumerate(texts)],
+                                 "object_id string, archive string, member string, xml string")
+    got = {r.object_id: r.reason for r in docs.parse_documents(rows).select("object_id", "reason").collect()}
+    assert got == {"0": None, "1": None, "2": None, "3": "malformed_xml"}

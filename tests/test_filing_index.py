@@ -40,7 +40,7 @@ def test_normalize_ein_edge_cases(spark):
     df = spark.createDataFrame([(v,) for v in vals], "e string")
     got = [r[0] for r in df.select(normalize_ein("e")).collect()]
     assert got == ["123456789", None, None, "1234567890", None, None, None, "012345678",
-                   "012345678", None, None]
+                   "0012345678", None, None]
 
 
 def test_bulk_load_and_funnel_agree(spark, sf001):

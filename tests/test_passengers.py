@@ -95,3 +95,17 @@ def test_net_features_match_sql(spark, request, which):
 def test_column_overview_matches_sql(spark, request, which):
     base = request.getfixturevalue(which)
     assert_same(ps.column_overview(spark, base), base, ps.COLUMN_OVERVIEW_SQL)
+
+
+def test_projections_of_rows_that_do_not_vary(spark, sf001, tmp_path):
+    table = ps.read_table(spark, sf001, "passengers")
+    known = table.where("Age is not null and Fare is not null and Sex is not null").dropDuplicates(["PassengerId"])
+    n = known.count()
+    cases = {"flat": known.withColumn("Fare", F.lit(8.05)), "untrained": known.withColumn("sample", F.lit("test")),
+             "equal": known.withColumns({c: F.lit(1).cast(known.schema[c].dataType) for c in ps.PCA_COLS})}
+    for name, rows in cases.items():
+        rows.write.parquet(f"{tmp_path}/{name}/passengers.parquet")
+        assert ps.passenger_fisher_projection(spark, f"{tmp_path}/{name}").count() == 0
+        sizes = {len(r.pc) for r in ps.passenger_pca_whitened(spark, f"{tmp_path}/{name}").collect()}
+        assert sizes == ({0} if name != "flat" else sizes - {0}) and len(sizes) == 1
+        assert ps.passenger_pca_whitened(spark, f"{tmp_path}/{name}").count() == n

@@ -66,3 +66,21 @@ def test_year_summary(spark, sf001, odd):
     from tests.oracle import assert_same
     for base in (sf001, odd):
         assert_same(rf.risk_factor_year_summary(spark, base), base, rf.RISK_FACTOR_YEAR_SUMMARY_SQL)
+
+
+@pytest.mark.parametrize("source_has_next_year", [True, False])
+def test_two_years_into_one_table(spark, tmp_path, source_has_next_year):
+    schema = rf.read_table.__globals__["SCHEMAS"]["risk_factors"]
+    rows = [(i, 2025, f"r{i}", None, None, 1.0, None) for i in (1, 2, 3)]
+    out = [f"{tmp_path}/{n}" for n in ("target", "csv", "quarantine")]
+
+    def run(base, rows, day):
+        spark.createDataFrame(rows, schema).write.parquet(f"{base}/risk_factors.parquet")
+        return rf.run_roll_forward(spark, base, *out, as_of=day, now=dt.datetime(day.year, 6, 30))
+
+    assert run(f"{tmp_path}/a", rows, dt.date(2025, 6, 30))["loaded"] == 3
+    later = rows + [(i, 2026, f"r{i}", None, None, 1.0, None) for i in (4, 5, 6)] * source_has_next_year
+    assert run(f"{tmp_path}/b", later, dt.date(2026, 6, 30))["loaded"] == 3
+    assert not run(f"{tmp_path}/c", later, dt.date(2026, 6, 30))["loaded"]
+    landed = [(r.MONITORING_FISCAL_YEAR, r.RISK_FACTOR_ID) for r in spark.read.parquet(out[0]).collect()]
+    assert len(landed) == 6 == len({i for _, i in landed}) and [y for y, _ in sorted(landed)] == [2026] * 3 + [2027] * 3
