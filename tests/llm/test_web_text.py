@@ -30,6 +30,32 @@ def test_repeated_branches_of_a_site_go(spark):
     assert got[7] == "Story 7" and got[99] == "Same on all pages\nStory 99"
 
 
+def test_articles_are_never_lost(spark):
+    """Class words of the body, a form around the page, an article's own header, and articles within other parts."""
+    story = "<article><header><h1>Title {0}</h1><p>By me</p></header><p>Story {0}</p></article>"
+    shells = ['<body class="post has-sidebar">{}</body>', "<body><form id=page><div>{}</div></form>", '<div class="widget area">{}</div>',
+              "<body>{}<section class=comments><article>First!</article></section>", "<aside><article>Other story</article></aside><main>{}</main>"]
+    rows = [(i, f"http://site{i}/", shell.format(story.format(i))) for i, shell in enumerate(shells)]
+    assert texts(spark, rows) == {i: f"Title {i}\nStory {i}" for i in range(len(shells))}
+    assert texts(spark, [(1, "http://a/", "<form><h1>Title</h1><p>Story<input><label>Name</label></form>")]) == {1: "Title\nStory"}
+
+
+def test_repeated_boxes_in_articles_go(spark):
+    page = '<article><h1>Title</h1><p>Story {0}</p><div class="cta"><p>Join our list</p></div><div class=body><p>More {0}</p></div></article>'
+    rows = [(i, f"http://{'large' if i > 4 else 'small'}/{i}", page.format(i)) for i in range(45)]
+    copies = [(100 + i, "http://copies/", page.format("again")) for i in range(40)]
+    got = texts(spark, rows + copies)
+    assert all(got[i] == f"Title\nStory {i}\nMore {i}" for i in range(45))
+    assert got[100] == "Title\nStory again\nJoin our list\nMore again"  # copies of one page tell nothing
+
+
+def test_columns_of_the_same_names_stay(spark):
+    pages = spark.createDataFrame([(1, "http://a/", "<p>x", "mine", 5)], "page_id long, url string, html string, site_host0 string, Site_Boilerplate0 int")
+    row = web_text.extract(pages).first()
+    assert (row.site_host0, row.Site_Boilerplate0, row.text) == ("mine", 5, "x")
+    assert web_text.extract(pages.limit(0)).count() == 0
+
+
 def test_pages_table(spark, sf001):
     rows = {r.page_id: r for r in web_text.page_texts(spark, sf001).collect()}
     pages = spark.read.parquet(f"{sf001}/pages.parquet").collect()
