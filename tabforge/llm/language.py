@@ -103,14 +103,14 @@ def ngrams(word: str, n: int) -> list[str]:
 
 def fit(docs: DataFrame, *, text: str = "text", lang: str = "lang", key: str = "doc_id",
         sample_docs: int = 2000) -> LanguageModel:
-    """Fit on about ``sample_docs`` of the rows with a text and a language.
+    """Fit on about ``sample_docs`` of the rows with a text and a language, rare languages included.
 
     Words are counted by Spark; only those seen twice or more reach the
     driver.  Without such rows the model knows no language and answers ``und``.
     """
     rows = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     rows = bounded_sample(rows.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text")),
-                          "key", sample_docs)
+                          "key", sample_docs, "lang")
 
     def count(batches):
         for label, texts in texts_by_label(batches):

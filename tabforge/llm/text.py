@@ -72,13 +72,20 @@ def fold(key: str, n: int) -> Column:
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit(""))) % n
 
 
-def bounded_sample(rows: DataFrame, key: str, n: int) -> DataFrame:
+def bounded_sample(rows: DataFrame, key: str, n: int, by: str) -> DataFrame:
     """About ``n`` rows chosen by a hash of ``key``, or all when there are no
-    more; the same rows each time.  For fitting classifiers only."""
-    total = rows.count()
+    more; the same rows each time.  For fitting classifiers only.
+
+    Each value of ``by`` has its share of the sample, and at least a twentieth
+    of ``n`` (or half of an equal share, among many values) or all its rows.
+    """
+    sizes = {r[0]: r[1] for r in rows.groupBy(F.col(by).cast("string")).count().collect()}
+    total = sum(sizes.values())
     if total <= n:
         return rows
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) < int((1 << 30) * n / total))
+    least = n / max(20, 2 * len(sizes))
+    shares = [x for value, size in sizes.items() for x in (F.lit(value), F.lit(int((1 << 30) * min(1.0, max(n / total, least / size)))))]
+    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) < F.create_map(*shares)[F.col(by).cast("string")])
 
 
 def lower_ascii(col: Column) -> Column:

@@ -196,14 +196,20 @@ def cut(flat: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def fit(docs: DataFrame, labels: DataFrame, *, text: str = "text", key: str = "doc_id", label: str = "toxic",
         sample_docs: int = 3000, max_chars: int = 4000) -> ToxicityNet | None:
-    """Train on about ``sample_docs`` labelled texts of up to ``max_chars`` characters.
+    """Train on about ``sample_docs`` labelled texts, rare labels included.
 
-    Short texts say more exactly what their label means; scoring has no such
-    limit.  Without labelled rows there is no model.
+    Short texts say more exactly what their label means: longer ones than
+    ``max_chars`` are used only where a label has no others, and then a passage of
+    that length from a random place.  Scoring has no such limit.  Without labelled
+    rows there is no model.
     """
-    rows = (docs.where(F.char_length(text).between(1, max_chars)).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    size = F.char_length(text)
+    start = F.when(size > max_chars, F.pmod(F.xxhash64(key), size - max_chars)).otherwise(0).cast("int") + 1
+    rows = (docs.where(size > 0).select(F.col(key).alias("key"), F.substring(F.col(text), start, F.lit(max_chars)).alias("text"), (size > max_chars).alias("long"))
             .join(labels.where(F.col(label).isNotNull()).select(F.col(key).alias("key"), F.col(label).alias("label")), "key"))
-    found = bounded_sample(rows, "key", sample_docs).orderBy("key").toPandas()
+    short = [r[0] for r in rows.where("not long").select("label").distinct().collect()]
+    rows = rows.where(~F.col("long") | ~F.col("label").isin(short))
+    found = bounded_sample(rows, "key", sample_docs, "label").orderBy("key").toPandas()
     return ToxicityNet().train(found["text"].tolist(), found["label"].tolist()) if len(found) else None
 
 

@@ -33,3 +33,15 @@ def test_odd_rows(spark):
     none = language.fit(docs.limit(0))
     assert {r.lang_pred for r in language.identify(docs, none).collect()} == {"und"}
     assert language.identify(docs.limit(0), model).count() == 0
+
+
+def test_a_rare_language_is_learned(spark):
+    """Four texts in many thousands are Danish."""
+    from pyspark.sql import functions as F
+    rare = F.col("id") % 10_000 == 7
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.when(rare, "da").otherwise("en").alias("lang"),
+                                      F.when(rare, "og det er en dag som alle kan se her").otherwise("the cat and the dog and the house").alias("text"))
+    model = language.fit(docs)
+    assert model.languages == ["da", "en"]
+    found = language.identify(spark.createDataFrame([("alle kan se det her",), ("the house and the cat",)], "text string"), model)
+    assert [r.lang_pred for r in found.collect()] == ["da", "en"]

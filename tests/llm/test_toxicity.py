@@ -50,3 +50,12 @@ def test_odd_rows(spark):
     assert [got[i] for i in range(803, 805)] == [1, 0] and len(got) == 805
     assert toxicity.fit(docs, labels.limit(0)) is None
     assert {r.score for r in toxicity.rate(docs, None).collect()} == {0.0}
+
+
+def test_only_long_toxic_texts(spark):
+    """Made-up insults in texts that are all long: passages of them are learned from."""
+    texts = [("you blargh " if i % 2 else "fine day ") * 900 for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    net = toxicity.fit(docs, spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int"))
+    got = toxicity.rate(spark.createDataFrame([("you blargh",), ("fine day",)], "text string"), net).collect()
+    assert [r.predicted for r in got] == [1, 0]
