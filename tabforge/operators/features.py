@@ -5,10 +5,8 @@ statistics (a few numbers per column, or a list of levels); ``transform`` is
 a single projection of built-in expressions.  Statistics learned on training
 rows are applied to train and test alike, so both get the same columns.
 
-Exact medians use Spark's ``percentile`` aggregate, whose buffer is a map from
-distinct value to count and merges map-side: a hot group costs its number of
-distinct values, not its rows.  ``approx_median`` covers high-cardinality
-columns at very large scale.
+Exact medians count values near the middle only, so no task holds all distinct
+values of a column.
 """
 
 from __future__ import annotations
@@ -22,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.functions.codes import lookup
+from tabforge.operators.quantiles import column_medians
+from tabforge.operators.quantiles import exact_quantiles as exact_quantiles_by
 
 
 def _first_row(df: DataFrame):
@@ -36,8 +36,7 @@ class MedianImputer:
     medians: dict = field(default_factory=dict)
 
     def fit(self, df: DataFrame) -> "MedianImputer":
-        row = _first_row(df.agg(*[F.median(c).alias(c) for c in self.cols]))
-        self.medians = {c: row[c] for c in self.cols}
+        self.medians = column_medians(df, self.cols)
         return self
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -82,7 +81,7 @@ class GroupMedianImputer:
     table: DataFrame | None = None
 
     def fit(self, df: DataFrame) -> "GroupMedianImputer":
-        self.table = df.groupBy(self.by).agg(F.median(self.col).alias("_group_median"))
+        self.table = exact_quantiles_by(df, self.col, [0.5], [self.by]).select(self.by, F.col("q")[0].alias("_group_median"))
         return self
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -187,8 +186,8 @@ class Standardizer:
 
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list:
     """Exact quantiles, linear interpolation at position ``p * (n - 1)``."""
-    row = _first_row(df.agg(F.percentile(F.col(col), list(probs)).alias("q")))
-    return list(row["q"]) if row["q"] is not None else [None] * len(probs)
+    row = _first_row(exact_quantiles_by(df, col, probs))
+    return list(row["q"]) if row else [None] * len(probs)
 
 
 def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float], accuracy: int = 10000) -> Column:

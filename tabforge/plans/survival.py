@@ -24,6 +24,7 @@ from tabforge.operators import features as fx
 from tabforge.operators import models as mdl
 from tabforge.operators.loads import path_exists, write_csv
 from tabforge.operators.neural import MultiNetTrainer, NetSpec
+from tabforge.operators.quantiles import exact_quantiles
 from tabforge.operators.relational import distinct_rows
 from tabforge.plans import passengers as ps
 from tabforge.session import cut_lineage
@@ -78,12 +79,13 @@ REWEIGHTED = boosting.Boosting(rounds=50, depth=1, loss="reweighted", least_weig
 
 def learn_fills(rows: DataFrame) -> DataFrame:
     """What fills missing values, one row per ``model``: the median age of each class, the median fare and the commonest port."""
-    ages = (rows.where("Age is not null").groupBy("model", "Pclass").agg(F.median("Age").alias("age")).groupBy("model")
-            .agg(F.map_from_entries(F.collect_list(F.struct("Pclass", "age"))).alias("ages")))  # three classes
+    ages = (exact_quantiles(rows, "Age", [0.5], ["model", "Pclass"]).groupBy("model")
+            .agg(F.map_from_entries(F.collect_list(F.struct("Pclass", F.col("q")[0].alias("age")))).alias("ages")))  # three classes
     ports = (rows.where("Embarked is not null").groupBy("model", "Embarked").agg((-F.count("*")).alias("n"))
              .groupBy("model").agg(F.min(F.struct("n", "Embarked"))["Embarked"].alias("port")))
-    fares = rows.groupBy("model").agg(F.median("Fare").alias("fare"))
-    return fares.join(ages, "model", "left").join(ports, "model", "left").select("model", "ages", "fare", "port")
+    fares = exact_quantiles(rows, "Fare", [0.5], ["model"]).select("model", F.col("q")[0].alias("fare"))
+    return (rows.select("model").distinct().join(fares, "model", "left").join(ages, "model", "left").join(ports, "model", "left")
+            .select("model", "ages", "fare", "port"))
 
 
 def tree_inputs(rows: DataFrame, fills: DataFrame, fill_fare: bool = True) -> DataFrame:
