@@ -1,12 +1,14 @@
 """Language-model scores by a class-based bigram model.
 
 Words belong to classes; a text's probability is that of each class after the
-one before, times that of each word within its class.  Frequent words are
-classed one by one and all others in groups that share an ending, by exchange
-clustering on bigram counts.  Counts cover every training text.
-
-The most frequent words (a fixed number) are held by every task.  All others
-are counted and looked up by shuffles, so no task holds the whole vocabulary.
+one before, times that of each word within its class.  The most frequent words are
+classed by exchange clustering on bigram counts, together with groups of words
+that share an ending.  Then every word that tasks hold joins the class that its own
+neighbours suit best; only rarer words stay with their ending.  Counts cover every
+training text.
+
+Tasks hold as many words as occur twice, up to ``HELD_WORDS``.  All others are
+counted and looked up by shuffles, so no task holds the whole vocabulary.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import types as T
 from tabforge.llm.text import NOT_SPACE, fold, number_words, slices
 from tabforge.session import scratch_path
 
-#: Words that are classed one by one, and groups (by the last letters) for all others.
+#: Words that the clustering starts from, and groups (by the last letters) for all others.
 CLASSED_WORDS, ENDINGS = 1000, 500
 #: Units of the clustering: classed words, endings, and the border between texts.
 BORDER = CLASSED_WORDS + ENDINGS
@@ -33,7 +35,7 @@ HELD_WORDS = 100_000
 
 
 def ending(word: bytes) -> int:
-    """The group of a word that isn't classed by itself."""
+    """The group of a word that has no class of its own."""
     return CLASSED_WORDS + zlib.crc32(word.rstrip(b".,;:!?")[-2:]) % ENDINGS
 
 
@@ -88,7 +90,7 @@ def exchange(pairs: np.ndarray, classes: int, passes: int = 6) -> np.ndarray:
 class ClassModel:
     """Counts of the classed model; all logarithms are to base 10."""
 
-    unit: dict[bytes, int]  # of classed words
+    unit: dict[bytes, int]  # of words with a class of their own
     held: dict[bytes, int]  # counts of the most frequent words
     class_of: np.ndarray  # of every unit
     transition: np.ndarray  # log probability of a class after a class
@@ -151,6 +153,68 @@ def count_pairs(train: DataFrame, unit: dict[bytes, int]) -> np.ndarray:
     return pairs.reshape(size, size)
 
 
+def count_class_pairs(train: DataFrame, unit: dict[bytes, int], class_of: np.ndarray, classes: int) -> np.ndarray:
+    """How often each class follows each other one."""
+    shipped = train.sparkSession.sparkContext.broadcast((unit, class_of))
+
+    def count(batches):
+        own, kinds = shipped.value
+        n = np.zeros(classes * classes, np.int64)
+        for batch in slices(batches, "text"):
+            kind = kinds[unit_numbers(*tokens(batch.column("text").to_pylist()), own)]
+            n += np.bincount(kind[:-1] * classes + kind[1:], minlength=len(n))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(n))), pa.array(n)], names=["pair", "n"])
+
+    found = train.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs = np.zeros(classes * classes)
+    pairs[found["pair"]] = found["n"]
+    return pairs.reshape(classes, classes)
+
+
+def class_by_neighbours(train: DataFrame, words: list[bytes], unit: dict[bytes, int], class_of: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
+    """The class of each word that the classes before and after it, over all texts, suit best."""
+    classes = len(bigrams)
+    shipped = train.sparkSession.sparkContext.broadcast((dict(zip(words, range(len(words)))), unit, class_of))
+
+    def count(batches):
+        number, own, kinds = shipped.value
+        n = np.zeros(len(number) * 2 * classes, np.int32)  # of each word: classes before it, then after it
+        for batch in slices(batches, "text"):
+            codes, distinct, size = tokens(batch.column("text").to_pylist())
+            kind = kinds[unit_numbers(codes, distinct, size, own)]
+            asked = np.array([number.get(w, -1) for w in distinct.to_pylist()], np.int64)[codes]
+            at = np.flatnonzero(asked >= 0)
+            place = at + np.repeat(np.arange(len(size)), size)[at] + 1  # after a border for each text so far
+            for side, neighbour in ((0, kind[place - 1]), (1, kind[place + 1])):
+                cells, times = np.unique((asked[at] * 2 + side) * classes + neighbour, return_counts=True)
+                n[cells] += times.astype(np.int32)
+        used = np.flatnonzero(n.reshape(-1, 2 * classes).any(1))
+        for some in np.array_split(used, len(used) // 10_000 + 1):
+            counts = [row.tobytes() for row in n.reshape(-1, 2 * classes)[some]]
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts, pa.binary())], names=["word", "counts"])
+
+    # How much more often classes meet than by chance: rows are the classes before, then those after.
+    share = (bigrams + 0.5) / (bigrams + 0.5).sum()
+    more = np.log(share / share.sum(1, keepdims=True) / share.sum(0))
+    suits = np.concatenate([more, more.T])[:, :-1]  # no word joins the border's class
+
+    def choose(batches):
+        total = {}
+        for batch in batches:
+            for word, counts in zip(batch.column("word").to_pylist(), batch.column("counts").to_pylist()):
+                counts = np.frombuffer(counts, np.int32)
+                total[word] = total[word] + counts if word in total else counts
+        if total:
+            kind = (np.stack([*total.values()]) @ suits).argmax(1)
+            yield pa.RecordBatch.from_arrays([pa.array([*total], pa.int64()), pa.array(kind)], names=["word", "kind"])
+
+    found = (train.select("text").mapInArrow(count, "word long, counts binary").repartition("word")
+             .mapInArrow(choose, "word long, kind long").toPandas())
+    out = np.zeros(len(words), np.int64)
+    out[found["word"]] = found["kind"]
+    return out
+
+
 def unit_numbers(codes: np.ndarray, words: pa.Array, size: np.ndarray, unit: dict[bytes, int]) -> np.ndarray:
     """Units of all words in order, with a border before the first text and after each."""
     own = np.array([unit[w] if w in unit else ending(w) for w in words.to_pylist()], np.int64)
@@ -172,20 +236,25 @@ def fit(train: DataFrame, *, classes: int = 48) -> tuple[ClassModel, DataFrame]:
     class_of = exchange(pairs, classes)
     member = np.eye(classes)[class_of]
     bigrams = member.T @ pairs @ member
+    if others := list(held["word"][CLASSED_WORDS:]):
+        own = class_by_neighbours(train, others, unit, class_of, bigrams)
+        unit |= {w: BORDER + 1 + i for i, w in enumerate(others)}
+        class_of = np.r_[class_of, own]
+        bigrams = count_class_pairs(train, unit, class_of, classes)
     # Interpolated with the single classes, so that no class is impossible.
     single = (bigrams.sum(0) + 1) / (bigrams.sum() + classes)
     transition = (bigrams + 5 * single) / (bigrams.sum(1, keepdims=True) + 5)
     totals = words.groupBy("ending").agg(F.count("*").alias("words"), F.sum("n").alias("n")).toPandas()
-    number, distinct = np.zeros(BORDER + 1), np.zeros(BORDER + 1)
+    number, distinct = np.zeros(len(class_of)), np.zeros(len(class_of))
     number[totals["ending"]], distinct[totals["ending"]] = totals["n"], totals["words"]
-    for word, n in zip(held["word"][:CLASSED_WORDS], held["n"]):
+    for word, n in zip(held["word"], held["n"]):
         number[ending(word)] -= n
         distinct[ending(word)] -= 1
         number[unit[word]], distinct[unit[word]] = n, 1
     texts = pairs[BORDER].sum()  # one end each
     number[BORDER], distinct[BORDER] = texts, min(texts, 1)
-    model = ClassModel(unit, dict(zip(held["word"], held["n"])), class_of, np.log10(transition), member.T @ number,
-                       member.T @ distinct, int(number.sum()), int(distinct.sum()))
+    model = ClassModel(unit, dict(zip(held["word"], held["n"])), class_of, np.log10(transition), np.bincount(class_of, number, classes),
+                       np.bincount(class_of, distinct, classes), int(number.sum()), int(distinct.sum()))
     least = int(held["n"].min()) if len(held) else None
     return model, words.select("word", "n") if least is None else words.where(F.col("n") < least).select("word", "n")
 
