@@ -73,16 +73,18 @@ def sketches(docs: DataFrame, *, key: str, text: str, words: int) -> DataFrame:
         start = (np.cumsum(size) - size)[some]
         codes = codes ^ (codes >> np.uint64(31))
         signature = np.empty((len(some), VALUES), ">u4")
-        print_of = np.zeros(len(size), np.uint64)
+        print_of = np.zeros((len(size), 2), np.uint64)  # 128 bits: equal ones mean equal sets
         if len(some):
             for k, factor in enumerate(FACTORS):
                 signature[:, k] = np.minimum.reduceat(codes * factor, start) >> np.uint64(32)
-            print_of[some] = np.add.reduceat((codes ^ (codes >> np.uint64(27))) * np.uint64(0x94D049BB133111EB), start)
+            for half, (shift, factor) in enumerate(((27, 0x94D049BB133111EB), (33, 0xFF51AFD7ED558CCD))):
+                mixed = (codes ^ (codes >> np.uint64(shift))) * np.uint64(factor)
+                print_of[some, half] = np.add.reduceat(mixed ^ (mixed >> np.uint64(32)), start)
         values = np.full(len(size), None, object)
         values[some] = [row.tobytes() for row in signature]
-        return [size, print_of.view(np.int64), values.tolist()]
+        return [size, [row.tobytes() for row in print_of], values.tolist()]
 
-    new = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("fingerprint", T.LongType()),
+    new = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("fingerprint", T.BinaryType()),
                         T.StructField("signature", T.BinaryType())])
     return add_columns(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), lambda: apply, new, keep=["key"])
 
