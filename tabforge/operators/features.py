@@ -146,17 +146,21 @@ class Dummies:
                 self.levels[c] = lv
         return self
 
+    def indicators(self) -> dict[str, tuple]:
+        """Column and level of each output column.  Levels whose names would be alike get a number."""
+        out, taken = {}, {}
+        for c in self.cols:
+            for v in (self.levels[c][1:] if self.drop_first else self.levels[c]):
+                name = f"{c}_{safe_name(v)}"
+                n = taken[name.lower()] = taken.get(name.lower(), 0) + 1
+                out[name if n == 1 else f"{name}__{n}"] = (c, v)
+        return out
+
     def output_columns(self) -> list[str]:
-        return [f"{c}_{safe_name(v)}" for c in self.cols
-                for v in (self.levels[c][1:] if self.drop_first else self.levels[c])]
+        return list(self.indicators())
 
     def transform(self, df: DataFrame) -> DataFrame:
-        new = {}
-        for c in self.cols:
-            lv = self.levels[c][1:] if self.drop_first else self.levels[c]
-            for v in lv:
-                new[f"{c}_{safe_name(v)}"] = F.coalesce((F.col(c) == F.lit(v)).cast("int"), F.lit(0))
-        return df.withColumns(new)
+        return df.withColumns({name: F.coalesce((F.col(c) == F.lit(v)).cast("int"), F.lit(0)) for name, (c, v) in self.indicators().items()})
 
 
 @dataclass

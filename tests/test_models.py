@@ -95,3 +95,23 @@ def test_boosted_risk_levels(spark, sf001):
     share = majority_share(x.where("part = 'train' and label is not null"), "label")
     assert rows.count() == x.where("part = 'score'").count()
     assert np.mean([r.label == r.predicted_code for r in known]) >= share + 0.10
+
+
+def test_price_job_on_files(spark, sf001, tmp_path):
+    houses = hs.houses(spark, sf001)
+    houses.where("sample = 'train'").drop("sample").toPandas().to_csv(f"{tmp_path}/train.csv", index=False)
+    houses.where("sample = 'test'").drop("sample", "SalePrice").toPandas().to_csv(f"{tmp_path}/test.csv", index=False)
+    quick = replace(hm.PRICE, rounds=60, step=0.3)
+    report = hm.price_job(spark, f"{tmp_path}/train.csv", f"{tmp_path}/test.csv", f"{tmp_path}/out", quick).first()
+    assert report.rmse <= 0.25
+    written = {int(r.Id): float(r.SalePrice) for r in spark.read.option("header", True).csv(f"{tmp_path}/out").collect()}
+    direct = {r.Id: r.SalePrice for r in hm.house_price_prediction(spark, sf001, quick).collect()}
+    # Missing tokens are null in the files' houses, so there are other indicators to draw from.
+    assert written.keys() == direct.keys() and np.median([abs(written[i] / direct[i] - 1) for i in direct]) < 0.1
+
+
+def test_levels_with_like_names_keep_their_columns(spark):
+    from tabforge.operators.features import Dummies
+    rows = spark.createDataFrame([("B C",), ("B-C",), ("b c",), ("A",), (None,)], "x string")
+    got = Dummies(["x"], drop_first=False).fit(rows).transform(rows).drop("x").collect()
+    assert [sum(r) for r in got] == [1, 1, 1, 1, 0] and len({tuple(r) for r in got}) == 5
