@@ -3,8 +3,10 @@
 import pytest
 
 from tabforge.plans import api_filings as api
+from tabforge.plans import filing_docs as fd
 from tabforge.plans import filing_index as fi
 from tabforge.plans import filing_load as fl
+from tabforge.plans import monitoring
 from tests.oracle import assert_same
 
 
@@ -68,3 +70,37 @@ def test_unmatched_organizations(spark, request, which):
     watched = fi.applied_org_ids(fi.read_table(spark, base, "applications")).join(
         fi.read_table(spark, base, "organizations").selectExpr("id org_id"), "org_id").count()
     assert not matched & set(missing) and len(matched) + len(missing) == watched
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_monitoring_report(spark, request, which):
+    base = request.getfixturevalue(which)
+    read = lambda name: fi.read_table(spark, base, name).collect()
+    years = {r.INDEX_YEAR for r in read("filing_index")}
+    newest, chosen = {}, {}
+    for y in years:
+        sources = {r.object_id: r.archive for r in fi.filing_source_resolution(spark, base, y).collect()}
+        for r in fl.bulk_filing_load(spark, base, y).collect():
+            if r.org_id not in newest or (newest[r.org_id].TAX_PERIOD, newest[r.org_id].RETURN_ID) < (r.TAX_PERIOD, r.RETURN_ID):
+                newest[r.org_id], chosen[r.org_id] = r, (r.OBJECT_ID, sources[r.OBJECT_ID])
+    pay = {}
+    for r in fd.officer_compensation(spark, base).collect():
+        both = [v for v in (r.total_990_org, r.total_990_rel) if v is not None]
+        if both:
+            pay[r.object_id, r.archive] = max(sum(both), pay.get((r.object_id, r.archive), sum(both)))
+    applied = {}
+    for r in read("applications"):
+        if r.org_id is not None:
+            applied.setdefault(r.org_id.strip(" "), []).append(r.submitted_at.date())
+    want = {}
+    for org in read("organizations"):
+        if org.id in applied:
+            r = newest.get(org.id)
+            raised = ["no_filing"] if r is None else [name for name, holds in (
+                ("audit_not_done", r.audit_req == "Yes" and r.audit_done == "No"), ("no_conflict_policy", r.conflict_int == "No"),
+                ("asset_diversion", r.diversion_assets == "Yes"),
+                ("liabilities_exceed_assets", None not in (r.total_liabilities, r.total_assets) and r.total_liabilities > r.total_assets)) if holds]
+            want[org.id] = (org.org_name, len(applied[org.id]), max(applied[org.id]), *[r and r[c] for c in monitoring.FILING],
+                            pay.get(chosen.get(org.id)), raised)
+    got = {r.org_id: tuple(r)[1:] for r in monitoring.organization_monitoring_report(spark, base).collect()}
+    assert got == want and any(r[-2] for r in got.values()) and len({c for r in got.values() for c in r[-1]}) >= 3
