@@ -11,20 +11,26 @@ literals in one projection; the answers never leave the cluster.
 
 from __future__ import annotations
 
-from dataclasses import replace
+import json
+from dataclasses import asdict, replace
 
+import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions.codes import argmax, lookup
+from tabforge.functions.text import apply_cleaners, blank_to_null
 from tabforge.operators import boosting
 from tabforge.operators import models as mdl
 from tabforge.operators import profile
+from tabforge.operators.loads import path_exists, write_csv
 from tabforge.operators.neural import MultiNetTrainer, NetSpec
 from tabforge.operators.relational import distinct_rows, unpivot_non_null
 from tabforge.plans.passengers import holdout_part
-from tabforge.sources.tables import QUESTIONS, read_table
+from tabforge.session import cut_lineage
+from tabforge.sources.files import read_csv, read_workbooks
+from tabforge.sources.tables import QUESTIONS, SCHEMAS, read_table
 
 # Risk and priority levels, lowest first; their codes are their positions.
 LEVELS = ["Low", "Medium", "High", "Very High"]
@@ -75,9 +81,8 @@ def _level_name(code) -> F.Column:
     return lookup(code, dict(enumerate(LEVELS)))
 
 
-def _net(spark, base_dir, output: str, seed: int = 1):
-    x, qs = feature_frame(spark, base_dir)
-    x = mdl.as_array(x, qs)
+def fit_net(x: DataFrame, qs: list[str], output: str, seed: int = 1) -> MultiNetTrainer:
+    """The risk network, fitted on the labelled awarded grants of ``x`` (weighted answers as ``features``)."""
     train = _train(x)
     width = (train.agg(F.max("label")).first()[0] or 0) + 1 if output == "softmax" else 1
     spec = NetSpec(layers=(len(qs), 128, 64, width), output=output, dropout=0.2, optimizer="adam",
@@ -89,7 +94,72 @@ def _net(spark, base_dir, output: str, seed: int = 1):
     losses = MultiNetTrainer({0: (spec, ~held, held)}).fit(rows).history[0]
     if losses:
         spec = replace(spec, epochs=max(1, losses.index(min(losses))))
-    return x, MultiNetTrainer({0: (spec, F.lit(True))}).fit(rows)
+    return MultiNetTrainer({0: (spec, F.lit(True))}).fit(rows)
+
+
+def _net(spark, base_dir, output: str):
+    x, qs = feature_frame(spark, base_dir)
+    x = mdl.as_array(x, qs)
+    return x, fit_net(x, qs, output)
+
+
+def with_levels(pred: DataFrame) -> DataFrame:
+    """Each scored grant's most probable level."""
+    code = argmax("output")
+    return pred.select("GrntId", code.alias("predicted_code"), _level_name(code).alias("predicted_level"))
+
+
+def net_quality() -> list[F.Column]:
+    """Accuracy and cross-entropy, to aggregate over predictions with ``label``."""
+    p_true = F.greatest(F.element_at("output", F.col("label") + 1), F.lit(1e-15))
+    return [F.count(F.lit(1)).alias("n_eval"), F.avg((argmax("output") == F.col("label")).cast("double")).alias("accuracy"),
+            F.avg(-F.log(p_true)).alias("log_loss")]
+
+
+# The risk levels as a job on files -------------------------------------------
+
+ANSWER_COLUMNS = ["GrntId", "StatusCd", "RiskLevel", *QUESTIONS]
+#: Where the questionnaire's workbooks hold them.
+WORKBOOK_COLUMNS = "G,L,AH,AM:DR"
+
+
+def read_answers(spark: SparkSession, folder: str, sheet: str | int = 0, columns: str = WORKBOOK_COLUMNS) -> DataFrame:
+    """The answers in all workbooks of a folder, as text.  Blank cells are missing; blank and repeated rows are left out."""
+    rows = read_workbooks(spark, folder, sheet, ANSWER_COLUMNS, columns).select(*ANSWER_COLUMNS)
+    # Blank rows go before the cells are cleaned: a filter on 87 cleaned columns takes Spark's optimizer minutes.
+    filled = rows.where(F.concat_ws("", *ANSWER_COLUMNS).rlike(r"\S"))
+    return distinct_rows(apply_cleaners(filled, dict.fromkeys(ANSWER_COLUMNS, blank_to_null)))
+
+
+def save_net(spark: SparkSession, trainer: MultiNetTrainer, weights: dict[str, float], path: str) -> None:
+    """Write the network and the question weights it was fitted with, as a table of one row."""
+    row = (json.dumps(asdict(trainer.models[0][0])), json.dumps(weights), trainer.weights[0].tolist())
+    spark.createDataFrame([row], "spec string, questions string, weights array<double>").coalesce(1).write.parquet(path)
+
+
+def load_net(spark: SparkSession, path: str) -> tuple[MultiNetTrainer, dict[str, float]]:
+    row = spark.read.parquet(path).first()
+    spec = json.loads(row.spec)
+    spec = NetSpec(**spec | {"layers": tuple(spec["layers"])})
+    return MultiNetTrainer({0: (spec, F.lit(True))}, {0: np.array(row.weights)}), json.loads(row.questions)
+
+
+def risk_job(spark: SparkSession, workbooks: str, priorities: str, model_path: str, out_path: str, log_path: str) -> None:
+    """Give every grant of a folder of workbooks that isn't awarded yet a risk level, in a headed CSV folder.
+
+    The network is fitted on the awarded grants only if ``model_path`` doesn't exist yet; ``priorities`` is a
+    headed CSV file of FIELDS and PRIORITY.  Accuracy and log loss on grants whose level is known are added to
+    the table at ``log_path``.
+    """
+    found = cut_lineage(read_answers(spark, workbooks))
+    if not path_exists(spark, model_path):
+        weights = question_weights(read_csv(spark, priorities, SCHEMAS["priorities"], null_tokens=()))
+        save_net(spark, fit_net(mdl.as_array(weighted_features(found, weights), list(weights)), list(weights), "softmax"), weights, model_path)
+    trainer, weights = load_net(spark, model_path)
+    x = _scored(mdl.as_array(weighted_features(found, weights), list(weights)))
+    write_csv(with_levels(trainer.predict(x, 0, ["GrntId"])), out_path)
+    known = trainer.predict(x.where("label is not null"), 0, ["label"])
+    known.agg(F.current_timestamp().alias("scored_at"), *net_quality()).write.mode("append").parquet(log_path)
 
 
 # Queries ---------------------------------------------------------------------
@@ -108,9 +178,7 @@ def grant_train_score_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def risk_level_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     x, trainer = _net(spark, base_dir, "softmax")
-    pred = trainer.predict(_scored(x), 0, ["GrntId"])
-    code = argmax("output")
-    return pred.select("GrntId", code.alias("predicted_code"), _level_name(code).alias("predicted_level"))
+    return with_levels(trainer.predict(_scored(x), 0, ["GrntId"]))
 
 
 def risk_net_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,10 +187,7 @@ def risk_net_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     n_train = _train(x).count()
     evald = _scored(x).where(F.col("label").isNotNull())
     pred = trainer.predict(evald, 0, ["label"])
-    p_true = F.greatest(F.element_at("output", F.col("label") + 1), F.lit(1e-15))
-    return pred.agg(F.lit(n_train).cast("bigint").alias("n_train"), F.count(F.lit(1)).alias("n_eval"),
-                    F.avg((argmax("output") == F.col("label")).cast("double")).alias("accuracy"),
-                    F.avg(-F.log(p_true)).alias("log_loss"))
+    return pred.agg(F.lit(n_train).cast("bigint").alias("n_train"), *net_quality())
 
 
 def risk_net_regressor(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 import pytest
 
+from tabforge.operators.neural import NetSpec
 from tabforge.plans import grants as gr
+from tabforge.sources.files import parse_usecols
 from tests.oracle import assert_same
+from tests.workbooks import write_workbook
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -15,3 +18,35 @@ def test_question_weights_default_and_levels(spark, sf001):
     w = gr.question_weights(gr.read_table(spark, sf001, "priorities"))
     assert len(w) == 84 and set(w.values()) <= {0.0, 1.0, 2.0, 3.0}
     assert w["q84"] == 1.0
+
+
+def test_job_on_workbooks(spark, sf001, tmp_path, monkeypatch):
+    """A folder of workbooks in, risk levels out; a second run fits nothing."""
+    positions = parse_usecols(gr.WORKBOOK_COLUMNS)
+    header, blank = [None] * 122, ["  "] * 122
+    rows = []
+    for r in gr.answers(spark, sf001).collect():
+        cells = [None] * 122
+        for i, c in zip(positions, gr.ANSWER_COLUMNS):
+            cells[i] = r[c]
+        rows.append(cells)
+    header[0] = "report"
+    (tmp_path / "books").mkdir()
+    write_workbook(f"{tmp_path}/books/a.xlsx", [header, *rows[::2], blank])
+    write_workbook(f"{tmp_path}/books/b.xlsx", [header, *rows[1::2], rows[0]])
+    gr.read_table(spark, sf001, "priorities").toPandas().to_csv(f"{tmp_path}/priorities.csv", index=False)
+    read = gr.read_answers(spark, f"{tmp_path}/books")
+    assert read.count() == len(rows)
+
+    def run(out):
+        gr.risk_job(spark, f"{tmp_path}/books", f"{tmp_path}/priorities.csv", f"{tmp_path}/model", f"{tmp_path}/{out}", f"{tmp_path}/log")
+        return {r.GrntId: r.predicted_level for r in spark.read.option("header", True).csv(f"{tmp_path}/{out}").collect()}
+
+    monkeypatch.setattr(gr, "NetSpec", lambda **spec: NetSpec(**spec | {"epochs": min(spec["epochs"], 5)}))  # quick fits
+    first = run("first")
+    monkeypatch.setattr(gr, "fit_net", None)
+    assert run("second") == first
+    scored = {r.GrntId for r in gr.grant_train_score_split(spark, sf001).where("part = 'score'").collect()}
+    assert set(first) == scored and set(first.values()) <= set(gr.LEVELS)
+    log = spark.read.parquet(f"{tmp_path}/log").collect()
+    assert len(log) == 2 and all(r.n_eval > 0 and 0 <= r.accuracy <= 1 and r.log_loss > 0 for r in log)
