@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tabforge.functions import codes, dates, text
-from tabforge.operators import relational
+from tabforge.operators import profile, relational
 
 
 def py_title(s):
@@ -66,3 +66,13 @@ def test_relational_helpers(spark):
     assert relational.select_at(a, [2, 0]).columns == ["v", "k"]
     long = relational.unpivot_non_null(a, ["k"], ["v"], "q", "ans")
     assert [tuple(r) for r in long.collect()] == [(2, "v", 3)]
+
+
+def test_column_and_text_helpers(spark):
+    df = spark.createDataFrame([(None, "Heat (1995)", None, 1), (2, "Up", "x", 1)], "n int, title string, t string, m int")
+    twice = df.select("n", "title", F.col("t").alias("N"), "m")
+    assert [tuple(r) for r in relational.dedupe_columns(twice).collect()] == [(None, "Heat (1995)", 1), (2, "Up", 1)]
+    totals = profile.null_totals(df).first()
+    assert (totals.sum_missing, totals.max_missing) == (2, 1)
+    got = df.select(text.substitute("title", r".*\((\d{4})\).*", "$1"), text.to_load_text("n"), text.add_nullable("n", "m")).collect()
+    assert [tuple(r) for r in got] == [("1995", "", 1), ("Up", "2", 3)]
