@@ -7,6 +7,10 @@
 
 The number of symbols grows slowly with the vocabulary, so that a reduced form
 stands for a few words at any size; it has no influence on the result.
+
+All tables grow with the vocabulary, and a stored vocabulary is many times larger
+in memory than its files.  So every join sorts and merges both sides, and none is
+sent whole to each task.
 """
 
 from __future__ import annotations
@@ -71,7 +75,7 @@ def near_words(words: DataFrame, n_symbols: int) -> DataFrame:
     word, n, near and near_n."""
     forms = words.select("word", "n").mapInArrow(_reduced(n_symbols, True), "form string, word string, n long")
     vocabulary = words.select("word", "n").mapInArrow(_reduced(n_symbols, False), "form string, near string, near_n long")
-    return forms.join(vocabulary, "form").where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n")
+    return forms.join(vocabulary.hint("merge"), "form").where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n")
 
 
 def group_spellings(docs: DataFrame, *, text: str = "text", letters: str = LETTERS, shortest: int = 6, least: int = 5,
@@ -96,7 +100,7 @@ def group_spellings(docs: DataFrame, *, text: str = "text", letters: str = LETTE
     best = F.min(F.struct((-F.col("near_n")).alias("n"), F.col("near").alias("word")))
     near = near_words(words, n_symbols).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     is_form = -F.col("best.n") >= times * F.col("n")
-    found = stored(words.join(near, "word", "left").select(
+    found = stored(words.join(near.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(is_form, F.col("best.word")).alias("form"),
         F.when(is_form, -F.col("best.n")).alias("form_n")), "forms")
 
@@ -104,6 +108,6 @@ def group_spellings(docs: DataFrame, *, text: str = "text", letters: str = LETTE
     steps = math.log(most or 1, times)
     roots = found.where("form is not null").select("word", F.col("form").alias("root"))
     for turn in range(math.ceil(math.log2(max(1, steps)))):
-        roots = stored(roots.join(roots.select(F.col("word").alias("root"), F.col("root").alias("next")), "root", "left")
+        roots = stored(roots.join(roots.select(F.col("word").alias("root"), F.col("root").alias("next")).hint("merge"), "root", "left")
                        .select("word", F.coalesce("next", "root").alias("root")), f"roots-{turn}")
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

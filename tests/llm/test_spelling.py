@@ -64,3 +64,10 @@ def test_odd_rows(spark):
 def test_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     assert groups(spelling.group_spellings(docs, least=2, times=2).collect()) == plain([r.text for r in docs.collect()], least=2, times=2)
+
+
+def test_vocabulary_is_never_sent_whole(spark, capsys):
+    words = spark.createDataFrame([("mountain", 700), ("mountan", 9)], "word string, n long")
+    spelling.near_words(words, 4).explain()
+    spelling.group_spellings(words.selectExpr("explode(array_repeat(word, int(n))) AS text")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
