@@ -1,6 +1,8 @@
 import pytest
+from pyarrow.dataset import dataset
 from pyspark.sql import functions as F
 
+from tabforge.operators.relational import salted_join
 from tabforge.plans import archives, filing_index as fi, filing_load as fl
 from tests.oracle import assert_same
 
@@ -76,3 +78,18 @@ def test_load_parses_each_document_once(spark, sf001):
         plan = query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("from_xml(") == 1
         assert "efile_" in plan[plan.index("from_xml("):]  # the archive filter stands below the parse
+
+
+def test_clean_index_can_be_written(spark, sf0001, tmp_path):
+    fi.filing_index_clean(spark, sf0001).write.parquet(f"{tmp_path}/index")
+    stored = dataset(f"{tmp_path}/index", format="parquet").to_table()
+    assert {"SUB_DATE", "sub_date"} <= set(stored.column_names) and stored.num_rows
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_replicated_universe_is_never_sent_whole(spark, capsys):
+    index = spark.createDataFrame([(1, "000000012")], "RETURN_ID long, EIN string")
+    orgs = spark.createDataFrame([("a", "000000012")], "org_id string, ein2 string")
+    joined = salted_join(index, orgs, "EIN", "ein2", F.col("RETURN_ID"))
+    joined.explain()
+    assert joined.count() == 1 and "Broadcast" not in capsys.readouterr().out
