@@ -194,22 +194,31 @@ def cut(flat: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(inside < size[owner, None], np.r_[flat, 0][at], 0), owner
 
 
-def fit(docs: DataFrame, labels: DataFrame, *, text: str = "text", key: str = "doc_id", label: str = "toxic",
-        sample_docs: int = 3000, max_chars: int = 4000) -> ToxicityNet | None:
-    """Train on about ``sample_docs`` labelled texts, rare labels included.
+def examples(docs: DataFrame, labels: DataFrame, *, text: str = "text", key: str = "doc_id", label: str = "toxic",
+             sample_docs: int = 3000, max_chars: int = 4000) -> DataFrame:
+    """About ``sample_docs`` labelled texts to learn from, rare labels included: key, text and label.
 
     Short texts say more exactly what their label means: longer ones than
     ``max_chars`` are used only where a label has no others, and then a passage of
-    that length from a random place.  Scoring has no such limit.  Without labelled
-    rows there is no model.
+    that length from a random place.  The sample is chosen from keys and labels, so
+    that only its own texts leave the scan.
     """
     size = F.char_length(text)
     start = F.when(size > max_chars, F.pmod(F.xxhash64(key), size - max_chars)).otherwise(0).cast("int") + 1
-    rows = (docs.where(size > 0).select(F.col(key).alias("key"), F.substring(F.col(text), start, F.lit(max_chars)).alias("text"), (size > max_chars).alias("long"))
-            .join(labels.where(F.col(label).isNotNull()).select(F.col(key).alias("key"), F.col(label).alias("label")), "key"))
+    texts = docs.where(size > 0).select(F.col(key).alias("key"), F.substring(F.col(text), start, F.lit(max_chars)).alias("text"), (size > max_chars).alias("long"))
+    known = labels.where(F.col(label).isNotNull()).select(F.col(key).alias("key"), F.col(label).alias("label"))
+    rows = texts.select("key", "long").join(known, "key")
     short = [r[0] for r in rows.where("not long").select("label").distinct().collect()]
-    rows = rows.where(~F.col("long") | ~F.col("label").isin(short))
-    found = bounded_sample(rows, "key", sample_docs, "label").orderBy("key").toPandas()
+    usable = ~F.col("long") | ~F.col("label").isin(short)
+    chosen = bounded_sample(rows.where(usable), "key", sample_docs, "label").select("key", "label").distinct()
+    chosen = known.join(F.broadcast(chosen), ["key", "label"], "left_semi")
+    return texts.join(F.broadcast(chosen), "key").where(usable).select("key", "text", "label")
+
+
+def fit(docs: DataFrame, labels: DataFrame, **options) -> ToxicityNet | None:
+    """Train on the ``examples``, which take the same options.  Scoring has no limit on length.
+    Without labelled rows there is no model."""
+    found = examples(docs, labels, **options).orderBy("key").toPandas()
     return ToxicityNet().train(found["text"].tolist(), found["label"].tolist()) if len(found) else None
 
 

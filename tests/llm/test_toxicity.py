@@ -59,3 +59,16 @@ def test_only_long_toxic_texts(spark):
     net = toxicity.fit(docs, spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int"))
     got = toxicity.rate(spark.createDataFrame([("you blargh",), ("fine day",)], "text string"), net).collect()
     assert [r.predicted for r in got] == [1, 0]
+
+
+def test_only_the_sample_leaves_the_scan(spark, capsys):
+    """The texts are joined with the chosen keys where they are read; no shuffle holds a text."""
+    docs = spark.range(5000).selectExpr("id AS doc_id", "concat('fine day ', id) AS text")
+    labels = spark.range(5000).selectExpr("id AS doc_id", "int(id % 50 = 0) AS toxic")
+    found = toxicity.examples(docs, labels.hint("merge"), sample_docs=500)
+    found.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert "BroadcastHashJoin" in joins[0]
+    rows = found.collect()
+    assert 400 < len(rows) < 650 and sum(r.label for r in rows) > 10
+    assert all(r.text == f"fine day {r.key}" for r in rows)
