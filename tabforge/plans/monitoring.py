@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tabforge.functions.text import add_nullable
 from tabforge.operators.relational import latest_per_key
 from tabforge.plans import filing_docs as fd
+from tabforge.plans import filing_index as fi
 from tabforge.plans import filing_load as fl
 from tabforge.session import cut_lineage
 
@@ -44,7 +45,7 @@ def concerns() -> Column:
 def monitoring_report(tables: fl.Tables) -> DataFrame:
     """A row per organisation with an application; without a filing its finances are null."""
     applications, organizations, _, docs = tables
-    rows = fl.load_rows_all_years(tables, fl.DEFAULT_AS_OF, also=("archive",))
+    rows = fi.for_organizations(fl.filings_all_years(tables, fl.DEFAULT_AS_OF), fi.entity_universe(applications, organizations))
     kept = ["org_id", *FILING, "audit_req", "audit_done", "conflict_int", "diversion_assets", "OBJECT_ID", "archive"]
     latest = latest_per_key(rows.select(*kept, "INDEX_YEAR"), ["org_id"], F.struct("TAX_PERIOD", "RETURN_ID", "INDEX_YEAR"))
     # Kept, so that pay is read from the documents of these filings alone.

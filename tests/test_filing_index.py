@@ -93,3 +93,14 @@ def test_replicated_universe_is_never_sent_whole(spark, capsys):
     joined = salted_join(index, orgs, "EIN", "ein2", F.col("RETURN_ID"))
     joined.explain()
     assert joined.count() == 1 and "Broadcast" not in capsys.readouterr().out
+
+
+def test_organizations_that_share_an_ein_are_named_last(spark):
+    """A sponsor's filing stays one row, however many organisations have its EIN."""
+    universe = spark.range(50).selectExpr("string(id) AS org_id", "if(id < 49, '000000012', '000000034') AS ein")
+    index = spark.range(20).selectExpr(*[f"'x' AS {c}" for c in fi.INDEX_COLUMNS if c not in ("RETURN_ID", "EIN")],
+                                       "id AS RETURN_ID", "'000000012' AS EIN", "2021 AS INDEX_YEAR")
+    filings = fi.watched_filings(universe, index.union(index))
+    assert sorted((r.RETURN_ID, r.organizations) for r in filings.collect()) == [(i, 49) for i in range(20)]
+    assert fi.for_organizations(filings, universe).select("org_id", "RETURN_ID").distinct().count() == 20 * 49
+    assert fi.watched_index(universe, index.union(index), 2021).count() == 20 * 49
