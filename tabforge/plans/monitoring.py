@@ -45,13 +45,15 @@ def concerns() -> Column:
 def monitoring_report(tables: fl.Tables) -> DataFrame:
     """A row per organisation with an application; without a filing its finances are null."""
     applications, organizations, _, docs = tables
-    rows = fi.for_organizations(fl.filings_all_years(tables, fl.DEFAULT_AS_OF), fi.entity_universe(applications, organizations))
-    kept = ["org_id", *FILING, "audit_req", "audit_done", "conflict_int", "diversion_assets", "OBJECT_ID", "archive"]
-    latest = latest_per_key(rows.select(*kept, "INDEX_YEAR"), ["org_id"], F.struct("TAX_PERIOD", "RETURN_ID", "INDEX_YEAR"))
+    rows = fl.filings_all_years(tables, fl.DEFAULT_AS_OF)
+    kept = ["EIN", *FILING, "audit_req", "audit_done", "conflict_int", "diversion_assets", "OBJECT_ID", "archive"]
+    latest = latest_per_key(rows.select(*kept, "INDEX_YEAR"), ["EIN"], F.struct("TAX_PERIOD", "RETURN_ID", "INDEX_YEAR"))
     # Kept, so that pay is read from the documents of these filings alone.
     latest = cut_lineage(latest.withColumnRenamed("OBJECT_ID", "object_id"))
     pay = top_pay(docs.join(latest.select("object_id", "archive").distinct(), ["object_id", "archive"], "left_semi"))
-    return (applicants(applications, organizations).join(latest.join(pay, ["object_id", "archive"], "left"), "org_id", "left")
+    # Organisations that share an EIN share its latest filing.
+    newest = fi.for_organizations(latest.join(pay, ["object_id", "archive"], "left"), fi.entity_universe(applications, organizations))
+    return (applicants(applications, organizations).join(newest, "org_id", "left")
             .select("org_id", "org_name", "applications", "last_applied", *FILING, "top_pay", concerns().alias("concerns")))
 
 
