@@ -104,3 +104,20 @@ def test_monitoring_report(spark, request, which):
                             pay.get(chosen.get(org.id)), raised)
     got = {r.org_id: tuple(r)[1:] for r in monitoring.organization_monitoring_report(spark, base).collect()}
     assert got == want and any(r[-2] for r in got.values()) and len({c for r in got.values() for c in r[-1]}) >= 3
+
+
+def test_an_organization_that_applies_later(spark, sf0001, tmp_path):
+    """Its filings are added even where others with its EIN have them, and all counts are those of a load from the start."""
+    apps, orgs, index, docs = fl.read_inputs(spark, sf0001)
+    index = index.where("INDEX_YEAR = 2021")
+    first = fl.bulk_filing_load(spark, sf0001).select("org_id", "EIN").first()
+    orgs = orgs.union(spark.createDataFrame([("late", first.EIN, "LATE")], orgs.schema)).localCheckpoint()
+    more = apps.union(spark.createDataFrame([(1, "late", "ARTS", None)], apps.schema)).localCheckpoint()
+    fl.load_all_years(spark, (apps, orgs, index, docs), fl.DEFAULT_AS_OF, f"{tmp_path}/a")
+    again = fl.load_all_years(spark, (more, orgs, index, docs), fl.DEFAULT_AS_OF, f"{tmp_path}/a").collect()
+    fresh = fl.load_all_years(spark, (more, orgs, index, docs), fl.DEFAULT_AS_OF, f"{tmp_path}/b").collect()
+    assert [tuple(r)[:5] for r in sorted(again)] == [tuple(r)[:5] for r in sorted(fresh)]
+    late = spark.read.parquet(f"{tmp_path}/a/filings").where("org_id = 'late'").count()
+    assert sum(r.added for r in again) == late > 0
+    reported = spark.read.parquet(f"{tmp_path}/b/missing")
+    assert reported.count() == reported.select("EIN", "RETURN_ID").distinct().count()
