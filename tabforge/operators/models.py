@@ -26,15 +26,17 @@ def random_forest(label: str = "label", trees: int = 100, impurity: str = "entro
                                   impurity=impurity, seed=seed, maxDepth=10)
 
 
-def sized_for_fit(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+def sized_for_fit(df: DataFrame, rows_per_partition: int = 200_000, least: int = 20_000) -> DataFrame:
     """Cache the fit input in as many partitions as its size needs.
 
     Iterative fitters run several jobs per iteration; on small inputs the
-    per-task cost dominates, on large ones each partition stays near
-    ``rows_per_partition`` rows.  One count sizes it."""
+    per-task cost dominates.  Each free core gets a partition if that leaves it
+    ``least`` rows, and each partition stays near ``rows_per_partition`` rows.
+    One count sizes it."""
     cached = df.cache()
     n = cached.count()
-    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism * 4, -(-n // rows_per_partition)))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(cores, -(-n // least)), min(cores * 4, -(-n // rows_per_partition)))
     out = cached.repartition(parts).cache()
     out.count()
     cached.unpersist()

@@ -1,5 +1,6 @@
 import pytest
 
+from tabforge.operators import models as mdl
 from tabforge.operators.neural import NetSpec
 from tabforge.plans import grants as gr
 from tabforge.sources.files import parse_usecols
@@ -50,3 +51,9 @@ def test_job_on_workbooks(spark, sf001, tmp_path, monkeypatch):
     assert set(first) == scored and set(first.values()) <= set(gr.LEVELS)
     log = spark.read.parquet(f"{tmp_path}/log").collect()
     assert len(log) == 2 and all(r.n_eval > 0 and 0 <= r.accuracy <= 1 and r.log_loss > 0 for r in log)
+
+
+def test_forest_input_is_dealt_to_many_tasks(spark):
+    rows = mdl.sized_for_fit(spark.range(90_000))
+    assert rows.rdd.getNumPartitions() == 5 and rows.count() == 90_000
+    rows.unpersist()
