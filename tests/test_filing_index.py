@@ -2,6 +2,7 @@ import pytest
 from pyarrow.dataset import dataset
 from pyspark.sql import functions as F
 
+from tabforge.operators.loads import not_landed
 from tabforge.operators.relational import salted_join
 from tabforge.plans import archives, filing_index as fi, filing_load as fl
 from tests.oracle import assert_same
@@ -104,3 +105,10 @@ def test_organizations_that_share_an_ein_are_named_last(spark):
     assert sorted((r.RETURN_ID, r.organizations) for r in filings.collect()) == [(i, 49) for i in range(20)]
     assert fi.for_organizations(filings, universe).select("org_id", "RETURN_ID").distinct().count() == 20 * 49
     assert fi.watched_index(universe, index.union(index), 2021).count() == 20 * 49
+
+
+def test_landed_keys_are_never_sent_whole(spark, capsys):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "org_id string, RETURN_ID long")
+    new = not_landed(rows, rows.where("RETURN_ID != 2").withColumn("other", F.lit(1)), ["org_id", "RETURN_ID"])
+    new.explain()
+    assert sorted(r.RETURN_ID for r in new.collect()) == [2, 3] and "Broadcast" not in capsys.readouterr().out
