@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -62,11 +62,12 @@ def init_weights(spec: NetSpec) -> np.ndarray:
 
 
 def _unflatten(w: np.ndarray, layers):
+    """Weights and biases per layer, of one network or of several (a row each)."""
     out, i = [], 0
     for a, b in zip(layers[:-1], layers[1:]):
-        W = w[i:i + a * b].reshape(a, b)
+        W = w[..., i:i + a * b].reshape(*w.shape[:-1], a, b)
         i += a * b
-        out.append((W, w[i:i + b]))
+        out.append((W, w[..., None, i:i + b]))
         i += b
     return out
 
@@ -89,8 +90,8 @@ def forward(w: np.ndarray, spec: NetSpec, x: np.ndarray, rng=None):
         else:
             h = z
     if spec.output == "softmax":
-        e = np.exp(h - h.max(axis=1, keepdims=True))
-        out = e / e.sum(axis=1, keepdims=True)
+        e = np.exp(h - h.max(axis=-1, keepdims=True))
+        out = e / e.sum(axis=-1, keepdims=True)
     elif spec.output == "sigmoid":
         out = 1.0 / (1.0 + np.exp(-np.clip(h, -50, 50)))
     else:
@@ -99,54 +100,69 @@ def forward(w: np.ndarray, spec: NetSpec, x: np.ndarray, rng=None):
 
 
 def gradient(w: np.ndarray, spec: NetSpec, x: np.ndarray, y: np.ndarray, rng) -> np.ndarray:
-    """Gradient of the mean loss (cross-entropy, or squared error for linear)."""
+    """Gradient of the mean loss (cross-entropy, or squared error for linear), for one network or for
+    several at once, each with rows of its own."""
     out, acts, masks, params = forward(w, spec, x, rng)
-    n = x.shape[0]
+    n = x.shape[-2]
     if spec.output == "softmax":
-        onehot = np.zeros_like(out)
-        onehot[np.arange(n), y.astype(int)] = 1.0
-        delta = (out - onehot) / n
+        delta = (out - (y.astype(int)[..., None] == np.arange(out.shape[-1]))) / n
     elif spec.output == "sigmoid":
-        delta = (out - y.reshape(-1, 1)) / n
+        delta = (out - y[..., None]) / n
     else:
-        delta = 2.0 * (out - y.reshape(-1, 1)) / n
+        delta = 2.0 * (out - y[..., None]) / n
     grads = []
     for k in range(len(params) - 1, -1, -1):
         W, _ = params[k]
-        grads.append((acts[k].T @ delta, delta.sum(axis=0)))
+        grads.append((acts[k].swapaxes(-1, -2) @ delta, delta.sum(axis=-2)))
         if k > 0:
-            delta = (delta @ W.T) * (acts[k] > 0)
+            delta = (delta @ W.swapaxes(-1, -2)) * (acts[k] > 0)
             if masks[k - 1] is not None:
                 delta = delta * masks[k - 1]
     flat = []
     for gW, gb in reversed(grads):
-        flat += [gW.ravel(), gb]
-    return np.concatenate(flat)
+        flat += [gW.reshape(*gb.shape[:-1], -1), gb]
+    return np.concatenate(flat, axis=-1)
 
 
-def local_epoch(state: np.ndarray, spec: NetSpec, x: np.ndarray, y: np.ndarray, seed: int, epoch: int = 0) -> np.ndarray:
-    """One pass of shuffled mini-batches over local rows.  ``state`` holds the
-    weights and the optimiser's two moments, which go on from epoch to epoch."""
-    rng = np.random.default_rng(seed)
-    w, m, v = (part.copy() for part in np.split(state, 3))
+def _step(spec: NetSpec, w: np.ndarray, m: np.ndarray, v: np.ndarray, g: np.ndarray, t: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weights and the optimiser's two moments after step ``t`` with gradient ``g``."""
     lr = spec.learning_rate
-    order = rng.permutation(len(x))
-    steps = range(0, len(x), spec.batch_size)
-    for t, start in enumerate(steps, start=1 + epoch * len(steps)):
-        idx = order[start:start + spec.batch_size]
-        g = gradient(w, spec, x[idx], y[idx], rng)
-        if spec.weight_decay:
-            w -= lr * spec.weight_decay * w  # decoupled weight decay
-        if spec.optimizer == "adam":
-            m = 0.9 * m + 0.1 * g
-            v = 0.999 * v + 0.001 * g * g
-            w -= lr * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-7)
-        elif spec.optimizer == "rmsprop":
-            v = 0.9 * v + 0.1 * g * g
-            w -= lr * g / (np.sqrt(v) + 1e-7)
-        else:
-            w -= lr * g
-    return np.concatenate([w, m, v])
+    if spec.weight_decay:
+        w = w - lr * spec.weight_decay * w  # decoupled weight decay
+    if spec.optimizer == "adam":
+        m = 0.9 * m + 0.1 * g
+        v = 0.999 * v + 0.001 * g * g
+        return w - lr * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-7), m, v
+    if spec.optimizer == "rmsprop":
+        v = 0.9 * v + 0.1 * g * g
+        return w - lr * g / (np.sqrt(v) + 1e-7), m, v
+    return w - lr * g, m, v
+
+
+def local_epochs(states: Sequence[np.ndarray], spec: NetSpec, x: np.ndarray, y: np.ndarray, rows: Sequence[np.ndarray],
+                 seeds: Sequence[int], epoch: int = 0) -> np.ndarray:
+    """One pass of shuffled mini-batches over local rows, for networks that differ in seed and rows only.
+
+    ``states`` hold the weights and the optimiser's two moments, which go on from epoch to
+    epoch; ``rows`` the places of each network's rows.  Small networks take their steps
+    together, which costs little more than a step of one.  Dropout needs a call per network.
+    """
+    size, rngs = spec.batch_size, [np.random.default_rng(seed) for seed in seeds]
+    order = [own[rng.permutation(len(own))] for own, rng in zip(rows, rngs)]
+    first = np.array([[1.0 + epoch * -(-len(own) // size)] for own in rows])
+    w, m, v = np.split(np.stack(states), 3, axis=1)
+    shared = min(map(len, rows)) // size
+    batches = np.stack([own[:shared * size].reshape(shared, size) for own in order], 1)
+    for s, at in enumerate(batches):
+        w, m, v = _step(spec, w, m, v, gradient(w, spec, x[at], y[at], rngs[0]), first + s)
+    out = np.concatenate([w, m, v], 1)
+    for i, own in enumerate(order):  # the last, shorter batch, and what a network has more than others
+        w, m, v = np.split(out[i], 3)
+        for s in range(shared, -(-len(own) // size)):
+            at = own[s * size:(s + 1) * size]
+            w, m, v = _step(spec, w, m, v, gradient(w, spec, x[at], y[at], rngs[i]), first[i] + s)
+        out[i] = np.concatenate([w, m, v])
+    return out
 
 
 AVG_SCHEMA = T.StructType([
@@ -229,7 +245,14 @@ class MultiNetTrainer:
                 pdf = pd.concat(frames, ignore_index=True)
                 x_all = np.stack(pdf["features"].to_numpy()) if len(pdf) else np.zeros((0, 0))
                 y_all = pdf["label"].to_numpy(dtype=float)
-                out = []
+                out, alike, trained = [], {}, {}
+                rows = {i: np.flatnonzero(pdf[f"_m{i}"].to_numpy(dtype=bool)) for i in active}
+                for i in active:
+                    if len(rows[i]):  # networks that differ in seed, rows and epochs only learn together
+                        alike.setdefault(i if specs[i].dropout else replace(specs[i], seed=0, epochs=0), []).append(i)
+                for own in alike.values():
+                    seeds = [specs[i].seed * 1_000_003 + epoch * 7919 + pid for i in own]
+                    trained |= zip(own, local_epochs([bc.value[i] for i in own], specs[own[0]], x_all, y_all, [rows[i] for i in own], seeds, epoch))
                 for i in sorted(set(active) | set(scoring)):
                     loss_sum, loss_n, wsum, n = None, 0, None, 0
                     if i in scoring:
@@ -237,13 +260,9 @@ class MultiNetTrainer:
                         loss_n = int(sel.sum())
                         if loss_n:
                             loss_sum = mean_loss(np.split(bc.value[i], 3)[0], specs[i], x_all[sel], y_all[sel]) * loss_n
-                    if i in active:
-                        sel = pdf[f"_m{i}"].to_numpy(dtype=bool)
-                        n = int(sel.sum())
-                        if n:
-                            w = local_epoch(bc.value[i], specs[i], x_all[sel], y_all[sel],
-                                            seed=specs[i].seed * 1_000_003 + epoch * 7919 + pid, epoch=epoch)
-                            wsum = (w * n).tolist()
+                    if i in trained:
+                        n = len(rows[i])
+                        wsum = (trained[i] * n).tolist()
                     if n or loss_n:
                         out.append((i, pid % TREE_FANOUT, n, wsum, loss_sum, loss_n))
                 if out:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabforge.operators.neural import MultiNetTrainer, NetSpec, gradient, init_weights, mean_loss
+from tabforge.operators.neural import MultiNetTrainer, NetSpec, gradient, init_weights, local_epochs, mean_loss
 from tabforge.plans import grants as gr
 from tabforge.plans import house_models as hm
 from tabforge.plans import houses as hs
@@ -115,3 +115,17 @@ def test_levels_with_like_names_keep_their_columns(spark):
     rows = spark.createDataFrame([("B C",), ("B-C",), ("b c",), ("A",), (None,)], "x string")
     got = Dummies(["x"], drop_first=False).fit(rows).transform(rows).drop("x").collect()
     assert [sum(r) for r in got] == [1, 1, 1, 1, 0] and len({tuple(r) for r in got}) == 5
+
+
+@pytest.mark.parametrize("settings", [("adam", "sigmoid", 1), ("rmsprop", "softmax", 3), ("sgd", "linear", 1)])
+def test_networks_that_learn_together_learn_as_alone(settings):
+    optimizer, output, width = settings
+    rng = np.random.default_rng(3)
+    spec = NetSpec(layers=(4, 5, width), output=output, optimizer=optimizer, batch_size=7, learning_rate=0.01)
+    x, y = rng.normal(size=(90, 4)), rng.integers(0, max(2, width), 90).astype(float)
+    rows = [np.arange(n) for n in (90, 61, 5)]
+    states = [np.concatenate([w, np.zeros(2 * len(w))]) for w in (init_weights(replace(spec, seed=s)) for s in range(3))]
+    together = local_epochs(states, spec, x, y, rows, [1, 2, 3], epoch=1)
+    alone = [local_epochs([s], spec, x, y, [own], [seed], epoch=1)[0] for s, own, seed in zip(states, rows, [1, 2, 3])]
+    assert np.allclose(together, alone, rtol=0, atol=1e-12) and not np.allclose(together, states)
+    assert np.allclose(together[:2], local_epochs(states[:2], spec, x, y, rows[:2], [1, 2], epoch=1), rtol=0, atol=1e-12)  # these share full batches
